@@ -103,7 +103,7 @@ def sitting_date(path: Column | str) -> Column:
         F.regexp_extract(name, SITTING_NAME, 2),
         F.regexp_extract(name, SITTING_NAME, 3),
     )
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def sitting_item(path: Column | str) -> Column:

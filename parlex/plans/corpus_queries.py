@@ -760,8 +760,8 @@ PRONOUN_RATIO_BY_YEAR_SQL = _sql(rf"""
   FROM lines
 ), y AS (
   SELECT year, sum(len(w)) AS words,
-         sum(len(list_filter(w, x -> x IN ('i','me','mine','my')))) AS me_count,
-         sum(len(list_filter(w, x -> x IN ('our','ours','us','we')))) AS we_count
+         sum(len(list_filter(w, lambda x: x IN ('i','me','mine','my')))) AS me_count,
+         sum(len(list_filter(w, lambda x: x IN ('our','ours','us','we')))) AS we_count
   FROM ly GROUP BY year
 )
 SELECT year, words::BIGINT AS words, me_count::BIGINT AS me_count, we_count::BIGINT AS we_count,
