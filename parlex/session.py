@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "parlex") -> SparkSession:
-    """A session tuned for word statistics: AQE on, UI off, UTC clock."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "parlex") -> SparkSession:
+    """A session tuned for word statistics: AQE on, UI off, UTC clock.
+
+    Pass ``master=None`` under ``spark-submit`` so the cluster's master is used.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
