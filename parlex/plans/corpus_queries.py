@@ -21,7 +21,7 @@ from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators import windows as W
-from parlex.sources.tables import corpus_lines, read_table
+from parlex.sources.tables import corpus_lines, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
 # Shared SQL prelude: the cleaned corpus, its words and the frequency table.
@@ -62,8 +62,8 @@ def _with_lang(df: DataFrame) -> DataFrame:
 
 
 def raw_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw tokens, with case and punctuation kept."""
-    toks = K.tokens(corpus_lines(spark, folder))
+    """Distinct raw tokens, with case and punctuation kept (repeated lines add no tokens)."""
+    toks = K.tokens(readable_lines(spark, folder))
     return toks.select("token").distinct().agg(F.count(F.lit(1)).alias("unique_tokens"))
 
 
@@ -74,8 +74,9 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS token FROM lin
 
 
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct normalized words."""
-    return _counts(spark, folder).agg(F.count(F.lit(1)).alias("unique_words"))
+    """Distinct normalized words (repeated lines add no words, so they are not removed first)."""
+    words = K.words(readable_lines(spark, folder))
+    return words.select("word").distinct().agg(F.count(F.lit(1)).alias("unique_words"))
 
 
 VOCABULARY_SIZE_SQL = _sql("SELECT count(*)::BIGINT AS unique_words FROM counts")
@@ -167,9 +168,14 @@ GROUP BY g.group_name
 
 
 def single_file_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct words whose occurrences all lie in one file."""
-    stats = C.unit_word_stats(_words(spark, folder, keep=["file"]), "file")
-    return stats.agg(F.count_if(F.col("units") == 1).cast("bigint").alias("single_file_words"))
+    """Distinct words whose occurrences all lie in one file.
+
+    Only the set of (word, file) pairs matters, so repeated lines are not
+    removed first; the pairs are de-duplicated map-side before the shuffle.
+    """
+    pairs = K.words(readable_lines(spark, folder), keep=["file"]).select("word", "file").distinct()
+    per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("units"))
+    return per_word.agg(F.count_if(F.col("units") == 1).cast("bigint").alias("single_file_words"))
 
 
 SINGLE_FILE_WORD_COUNT_SQL = _sql("""
@@ -623,7 +629,7 @@ FROM (SELECT DISTINCT {LANG_SQL} AS lang FROM lines) l LEFT JOIN s ON s.lang IS
 
 def single_file_word_count_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Per language folder: distinct words and those confined to one of its files."""
-    words = K.words(_with_lang(corpus_lines(spark, folder)), keep=["lang", "file"])
+    words = K.words(_with_lang(readable_lines(spark, folder)), keep=["lang", "file"])
     stats = C.unit_word_stats(words, "file", by=["lang"])
     return stats.groupBy("lang").agg(
         F.count(F.lit(1)).alias("unique_words"),
@@ -645,7 +651,7 @@ def vocabulary_overlap_by_language(spark: SparkSession, folder: str) -> DataFram
     then counted per distinct language set, and only those few sets are
     expanded into language pairs, so no per-word pairs are generated.
     """
-    words = K.words(_with_lang(corpus_lines(spark, folder)), keep=["lang"]).filter(F.col("lang").isNotNull())
+    words = K.words(_with_lang(readable_lines(spark, folder)), keep=["lang"]).filter(F.col("lang").isNotNull())
     lang_words = words.select("lang", "word").distinct()
     sizes = lang_words.groupBy("lang").agg(F.count(F.lit(1)).alias("v"))
     sets = (

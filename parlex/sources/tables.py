@@ -29,6 +29,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file", "offset", "text").filter(~is_hidden("file")).distinct()
 
 
+def readable_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of readable files, repeats kept.
+
+    For results that depend only on which words or tokens occur (distinct
+    counts, sets of files per word), a repeated line adds nothing, so these
+    jobs skip the de-duplicating shuffle of the full text.
+    """
+    return read_table(spark, folder, "corpus_lines").select("file", "offset", "text").filter(~is_hidden("file"))
+
+
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned corpus: distinct lines of readable files."""
     return clean_lines(read_table(spark, folder, "corpus_lines"))
