@@ -8,11 +8,34 @@ mass) reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlex.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
+
+class _FixedPlans:
+    """Turn adaptive re-planning off for an iterative loop and restore it afterwards.
+
+    Every round of these loops runs the same small plan; re-optimizing each
+    stage at run time costs more than the round itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.adaptive.enabled")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.saved)
+        return False
+
 
 def pagerank(
     spark: SparkSession,
@@ -29,48 +52,61 @@ def pagerank(
     edge weights; the mass of nodes without outgoing edges spreads uniformly;
     teleport is uniform. Iterates until the L1 change falls below ``tol``.
     Returns ``node, score``.
+
+    The transition table and the rank table are both hash-partitioned by
+    node, so a round's join needs no new shuffle of the edges. Each round's
+    ranks are checkpointed to the shared folder, which keeps every round's
+    plan the same size.
     """
     checkpoint_root(spark)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
+    parts = spark.sparkContext.defaultParallelism
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     trans = (
         edges.join(out, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .repartition("src")
+        .repartition(parts, "src")
         .checkpoint()
     )
-    info = (
+    ranks = (
         nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.col("has_out").isNull().alias("dangling"))
-        .repartition("node")
+        .select("node", F.col("has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r"))
+        .repartition(parts, "node")
         .checkpoint()
     )
-    ranks = info.select("node", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    with _FixedPlans(spark):
+        ranks = _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter)
+    return ranks.select("node", F.col("r").alias("score"))
+
+
+def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
+    for round_no in range(1, max_iter + 1):
         contrib = (
             trans.join(ranks.select(F.col("node").alias("src"), "r"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            info.join(contrib, "node", "left")
-            .join(ranks.select("node", F.col("r").alias("old")), "node")
-            .select("node", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("r"), "old")
-            .checkpoint()
+        new = ranks.join(contrib, "node", "left").select(
+            "node",
+            "dangling",
+            (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("r"),
+            F.col("r").alias("old"),
         )
+        new = new.checkpoint()
         stats = new.agg(
             F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dmass"),
         ).first()
         ranks = new.select("node", "dangling", "r")
         dangling_mass = stats["dmass"]
+        log.debug("pagerank round %d: L1 change %.3g", round_no, stats["delta"])
         if stats["delta"] < tol:
             break
-    return ranks.select("node", F.col("r").alias("score"))
+    return ranks
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -87,6 +123,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     labels = both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")
     ).checkpoint()
+    with _FixedPlans(spark):
+        labels = _label_rounds(both, labels, max_iter)
+    return labels.select("node", F.col("label").alias("component"))
+
+
+def _label_rounds(both, labels, max_iter):
     for _ in range(max_iter):
         proposals = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")
@@ -100,4 +142,4 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
         labels = new.select("node", "label")
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return labels

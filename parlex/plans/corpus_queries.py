@@ -396,6 +396,27 @@ def following_words(spark: SparkSession, folder: str, keyword: str = "war", wind
     return W.following_words_positioned(corpus_lines(spark, folder), keyword, window)
 
 
+def following_words_sql(keyword: str = "war") -> str:
+    """Positions of emitted words, from a running sum of piece sizes per line."""
+    return _sql(rf"""
+, pieces AS (
+  SELECT file, "offset", unnest(p) AS piece, unnest(range(1, len(p) + 1)) AS idx
+  FROM (SELECT file, "offset",
+               regexp_extract_all(lower(regexp_replace(text, '[^A-Za-z0-9 \n\r]', '', 'g')),
+                                  '\b{keyword}(?: +[a-z0-9]+){{1,5}}|[a-z0-9]+') AS p
+        FROM lines)
+), sized AS (SELECT file, "offset", idx, string_split_regex(piece, ' +') AS ws FROM pieces)
+, placed AS (
+  SELECT *, sum(len(ws)) OVER (PARTITION BY file, "offset" ORDER BY idx) - len(ws) + 1 AS start FROM sized
+)
+SELECT file, "offset", start::INTEGER AS window_start, k::INTEGER AS k, ws[k + 1] AS word
+FROM (SELECT *, unnest(range(1, len(ws))) AS k FROM placed WHERE len(ws) > 1)
+""")
+
+
+FOLLOWING_WORDS_SQL = following_words_sql("war")
+
+
 def top_following_words(spark: SparkSession, folder: str, keyword: str = "war", window: int = 5, k: int = 5) -> DataFrame:
     """The ``k`` most frequent words in the windows after ``keyword``."""
     emitted = W.following_words(corpus_lines(spark, folder), keyword, window)

@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "parlex") -> SparkSession:
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "parlex", driver_memory: str = "16g"
+) -> SparkSession:
     """A session tuned for word statistics: AQE on, UI off, UTC clock.
 
-    Pass ``master=None`` under ``spark-submit`` so the cluster's master is used.
+    Pass ``master=None`` under ``spark-submit`` so the cluster's master (and
+    its memory settings) are used.
     """
-    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master).config("spark.driver.memory", driver_memory)
     return (
         builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -8,6 +8,8 @@ writes an equal table under the next number, so merges are idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,25 +32,47 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number under ``root``, or None."""
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version numbers under ``root`` mapped to their folder names.
+
+    A folder is ``v=<n>`` or ``v=<n>.<attempt>``; it counts once Spark's
+    ``_SUCCESS`` marker is in it.
+    """
     fs, _, jvm = _fs(spark, root)
-    best = None
+    found: dict[int, str] = {}
     for name in list_children(spark, root):
         if not name.startswith("v="):
             continue
         try:
-            n = int(name[2:])
+            n = int(name[2:].split(".")[0])
         except ValueError:
             continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")) and (best is None or n > best):
-            best = n
-    return best
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            found.setdefault(n, name)
+    return found
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version number under ``root``, or None."""
+    found = committed_versions(spark, root)
+    return max(found) if found else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v={v}")
+    found = committed_versions(spark, root)
+    return None if not found else spark.read.parquet(f"{root}/{found[max(found)]}")
+
+
+def write_version(df: DataFrame, spark: SparkSession, root: str, n: int) -> bool:
+    """Commit ``df`` as version ``n`` unless that version is already committed.
+
+    Each attempt writes its own folder, so a half-written earlier attempt is
+    left untouched and simply never counts. Returns False when ``n`` existed.
+    """
+    if n in committed_versions(spark, root):
+        return False
+    df.write.mode("errorifexists").parquet(f"{root}/v={n}.{uuid.uuid4().hex}")
+    return True
 
 
 def write_next(df: DataFrame, spark: SparkSession, root: str) -> int:
