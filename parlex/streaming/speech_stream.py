@@ -59,7 +59,12 @@ def current_version_changes(
 
 def speech_stream(spark: SparkSession, input_dir: str, max_files: int = 1) -> DataFrame:
     """The delivery feed as a stream of Parquet files, oldest first."""
-    return spark.readStream.schema(SPEECH_SCHEMA).option("maxFilesPerTrigger", str(max_files)).parquet(input_dir)
+    return (
+        spark.readStream.schema(SPEECH_SCHEMA)
+        .option("maxFilesPerTrigger", str(max_files))
+        .option("recursiveFileLookup", "true")
+        .parquet(input_dir)
+    )
 
 
 def changes(deliveries: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def run_watermarked_hourly_counts(
     events = speech_stream(spark, input_dir).withColumn("event_time", F.col("spoken_at").cast("timestamp"))
     counted = (
         events.withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["speech_id"])
+        .dropDuplicates(["speech_id", "event_time"])
         .select("event_time", F.explode(T.words("text")).alias("word"))
         .groupBy(F.window("event_time", "1 hour").alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("n"))
