@@ -5,12 +5,14 @@ Pipeline, all DataFrame operations:
 1. Files with identical shingle sets are collapsed to one representative,
    using an order-independent fingerprint (set size and two hash sums). This
    keeps every later step from generating pairs among exact copies.
-2. MinHash signatures of the representatives: ``bands * rows`` hash
-   functions, the minimum per function taken by a grouped aggregate (map-side
-   combined, so only one value per file and function is shuffled).
-3. LSH banding: files sharing all ``rows`` values of some band become
-   candidates. With 24 bands of 4 rows a pair at Jaccard 0.8 is missed with
-   probability about 3e-6, and higher similarities far less.
+2. One-permutation MinHash signatures of the representatives: one hash per
+   item, ``bands * rows`` bins, the minimum per bin taken by a grouped
+   aggregate (map-side combined, so at most one value per file and bin is
+   shuffled).
+3. LSH banding: files agreeing on all ``rows`` bins of some band become
+   candidates. With 24 bands of 4 rows a pair at Jaccard 0.8 agrees on a
+   band with probability about 0.41, so it is missed with probability about
+   (1 - 0.41)^24, roughly 3e-6, when the sets fill the bins.
 4. Every candidate pair is verified by an exact intersection count (a join on
    the shingle), and the exact Jaccard index is reported.
 """
@@ -44,15 +46,32 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def lsh_candidates(sets: DataFrame, bands: int = 24, rows: int = 4, seed: int = 11) -> DataFrame:
-    """Candidate pairs ``a < b`` of files sharing a full LSH band of their MinHash signature."""
-    hashed = sets.select(
-        "file",
-        F.posexplode(F.array(*[F.xxhash64("item", F.lit(seed + i)) for i in range(bands * rows)])).alias("i", "h"),
-    )
-    sig = hashed.groupBy("file", "i").agg(F.min("h").alias("h"))
-    band_keys = sig.groupBy("file", (F.col("i") / rows).cast("int").alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("key")
+    """Candidate pairs ``a < b`` of files that agree on a whole LSH band of their signatures.
+
+    Signatures use one-permutation hashing: each item is hashed once, its
+    hash picks one of ``bands * rows`` bins, and a file keeps the smallest
+    hash per bin (an empty bin reads as -1). The per-bin minimum is a grouped
+    aggregate combined map-side, so the work is one hash per item and each
+    file sends at most ``bands * rows`` values through the shuffle.
+    """
+    bins = bands * rows
+    hashed = sets.select("file", F.xxhash64("item", F.lit(seed)).alias("h"))
+    per_bin = hashed.groupBy("file", F.pmod("h", F.lit(bins)).cast("int").alias("bin")).agg(F.min("h").alias("h"))
+    sig = per_bin.groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
+    keys = F.array(
+        *[
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(
+                    F.lit(b), *[F.coalesce(F.col("m")[F.lit(b * rows + r)], F.lit(-1)) for r in range(rows)]
+                ).alias("key"),
+                F.greatest(*[F.col("m")[F.lit(b * rows + r)].isNotNull() for r in range(rows)]).alias("filled"),
+            )
+            for b in range(bands)
+        ]
     )
+    # A band whose bins are all empty says nothing about shared items.
+    band_keys = sig.select("file", F.explode(keys).alias("k")).filter("k.filled").select("file", "k.band", "k.key")
     left = band_keys.select(F.col("file").alias("a"), "band", "key")
     right = band_keys.select(F.col("file").alias("b"), "band", "key")
     return left.join(right, ["band", "key"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()

@@ -21,6 +21,7 @@ from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators import windows as W
+from parlex.session import checkpoint_root
 from parlex.sources.tables import corpus_lines, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
@@ -331,8 +332,13 @@ SELECT first, second, count(*)::BIGINT AS n FROM pairs GROUP BY 1, 2
 
 
 def collocations(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
-    """Adjacent pairs with their pointwise mutual information, for pairs seen ``min_count`` times."""
-    pairs = bigram_counts(spark, folder)
+    """Adjacent pairs with their pointwise mutual information, for pairs seen ``min_count`` times.
+
+    The pair counts feed four aggregates and joins, so they are checkpointed
+    once rather than re-tokenizing the corpus for each.
+    """
+    checkpoint_root(spark)
+    pairs = bigram_counts(spark, folder).checkpoint()
     firsts = pairs.groupBy(F.col("first").alias("a")).agg(F.sum("n").alias("n_a"))
     seconds = pairs.groupBy(F.col("second").alias("b")).agg(F.sum("n").alias("n_b"))
     total = pairs.agg(F.sum("n").alias("p_total")).withColumn("_one", F.lit(1))
@@ -502,8 +508,13 @@ SELECT file, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
 
 
 def tf_idf_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """TF-IDF of each word in each file, with natural-log IDF over files with words."""
-    per_file_word = C.word_counts(_words(spark, folder, keep=["file"]), by=["file"])
+    """TF-IDF of each word in each file, with natural-log IDF over files with words.
+
+    The per-file counts feed the file totals, the document frequencies and the
+    final join, so they are checkpointed once.
+    """
+    checkpoint_root(spark)
+    per_file_word = C.word_counts(_words(spark, folder, keep=["file"]), by=["file"]).checkpoint()
     file_totals = per_file_word.groupBy("file").agg(F.sum("n").alias("file_words"))
     dfreq = per_file_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_totals.agg(F.count(F.lit(1)).alias("n_files")).withColumn("_one", F.lit(1))
