@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.session import checkpoint_root
+from parlex.session import checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,17 +64,15 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
     parts = spark.sparkContext.defaultParallelism
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = (
+    trans = materialize(
         edges.join(out, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
         .repartition(parts, "src")
-        .checkpoint()
     )
-    ranks = (
+    ranks = materialize(
         nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.col("has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r"))
         .repartition(parts, "node")
-        .checkpoint()
     )
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     with _FixedPlans(spark):
@@ -96,7 +94,7 @@ def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
             (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("r"),
             F.col("r").alias("old"),
         )
-        new = new.checkpoint()
+        new = materialize(new)
         stats = new.agg(
             F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dmass"),
@@ -119,10 +117,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     """
     checkpoint_root(spark)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.repartition("a").checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")
-    ).checkpoint()
+    both = materialize(both.repartition("a"))
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
     with _FixedPlans(spark):
         labels = _label_rounds(both, labels, max_iter)
     return labels.select("node", F.col("label").alias("component"))
@@ -133,10 +129,10 @@ def _label_rounds(both, labels, max_iter):
         proposals = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("nl").alias("nl"))
-        new = (
-            labels.join(proposals, "node", "left")
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
+        new = materialize(
+            labels.join(proposals, "node", "left").select(
+                "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
+            )
         )
         changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.session import checkpoint_root
+from parlex.session import checkpoint_root, materialize
 
 
 def with_line_numbers(spark: SparkSession, df: DataFrame, *order: str, name: str = "line_no") -> DataFrame:
@@ -17,12 +17,11 @@ def with_line_numbers(spark: SparkSession, df: DataFrame, *order: str, name: str
     starting offsets; no single task ever holds all rows.
     """
     checkpoint_root(spark)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     sizes = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
     starts, running = [], 0

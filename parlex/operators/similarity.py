@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlex.session import checkpoint_root
+from parlex.session import checkpoint_root, materialize
 
 
 def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,8 +40,8 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     reps = prints.groupBy("size", "s1", "s2").agg(F.min("file").alias("rep"))
     members = prints.join(reps, ["size", "s1", "s2"]).select("file", "rep", "size")
     checkpoint_root(sets.sparkSession)
-    members = members.checkpoint()
-    rep_sets = sets.join(members.filter(F.col("file") == F.col("rep")).select("file"), "file").checkpoint()
+    members = materialize(members)
+    rep_sets = materialize(sets.join(members.filter(F.col("file") == F.col("rep")).select("file"), "file"))
     return rep_sets, members
 
 

@@ -21,7 +21,7 @@ from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators import windows as W
-from parlex.session import checkpoint_root
+from parlex.session import checkpoint_root, materialize
 from parlex.sources.tables import corpus_lines, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
@@ -338,7 +338,7 @@ def collocations(spark: SparkSession, folder: str, min_count: int = 5) -> DataFr
     once rather than re-tokenizing the corpus for each.
     """
     checkpoint_root(spark)
-    pairs = bigram_counts(spark, folder).checkpoint()
+    pairs = materialize(bigram_counts(spark, folder))
     firsts = pairs.groupBy(F.col("first").alias("a")).agg(F.sum("n").alias("n_a"))
     seconds = pairs.groupBy(F.col("second").alias("b")).agg(F.sum("n").alias("n_b"))
     total = pairs.agg(F.sum("n").alias("p_total")).withColumn("_one", F.lit(1))
@@ -514,7 +514,7 @@ def tf_idf_by_file(spark: SparkSession, folder: str) -> DataFrame:
     final join, so they are checkpointed once.
     """
     checkpoint_root(spark)
-    per_file_word = C.word_counts(_words(spark, folder, keep=["file"]), by=["file"]).checkpoint()
+    per_file_word = materialize(C.word_counts(_words(spark, folder, keep=["file"]), by=["file"]))
     file_totals = per_file_word.groupBy("file").agg(F.sum("n").alias("file_words"))
     dfreq = per_file_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_totals.agg(F.count(F.lit(1)).alias("n_files")).withColumn("_one", F.lit(1))

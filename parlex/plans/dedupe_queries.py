@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.session import checkpoint_root, work_path
+from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources.tables import all_distinct_lines, read_table
 
 
@@ -51,7 +51,7 @@ def split_bad_lines(spark: SparkSession, lines: DataFrame, clean_path: str, quar
     summary read one materialized result.
     """
     checkpoint_root(spark)
-    checked = line_checks(lines).checkpoint()
+    checked = materialize(line_checks(lines))
     checked.filter("bad").select("file", "offset", "text", "reason").write.mode("errorifexists").parquet(quarantine_path)
     checked.filter(~F.col("bad")).select("file", "offset", "text").write.mode("errorifexists").parquet(clean_path)
     return checked.select("file", "offset", "bad", "reason")

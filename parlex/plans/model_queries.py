@@ -21,7 +21,7 @@ from parlex.functions import text as T
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators.features import count_vectors, vocabulary
-from parlex.session import checkpoint_root
+from parlex.session import checkpoint_root, materialize
 from parlex.sources.tables import corpus_lines, current_speeches
 
 
@@ -63,7 +63,7 @@ def topic_model(spark: SparkSession, folder: str, k: int = 8, vocab_size: int =
     counts = _file_counts(spark, folder)
     vocab = vocabulary(counts, "file", vocab_size)
     size = max(1, vocab.count())
-    vectors = count_vectors(counts, vocab, "file", size).checkpoint()
+    vectors = materialize(count_vectors(counts, vocab, "file", size))
     lda = LDA(k=k, maxIter=max_iter, seed=3, optimizer="online", featuresCol="features")
     model = lda.fit(vectors)
     mixes = model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix"))
@@ -85,7 +85,7 @@ def file_clusters(spark: SparkSession, folder: str, k: int = 8, vocab_size: int
     counts = _file_counts(spark, folder)
     vocab = vocabulary(counts, "file", vocab_size, min_units=1)
     size = max(1, vocab.count())
-    vectors = count_vectors(counts, vocab, "file", size).checkpoint()
+    vectors = materialize(count_vectors(counts, vocab, "file", size))
     tfidf = IDF(inputCol="features", outputCol="tfidf").fit(vectors).transform(vectors)
     normed = Normalizer(inputCol="tfidf", outputCol="unit", p=2.0).transform(tfidf)
     model = KMeans(k=k, seed=5, featuresCol="unit", predictionCol="cluster").fit(normed)

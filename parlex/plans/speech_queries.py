@@ -16,7 +16,7 @@ from parlex.functions import text as T
 from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import windows as W
-from parlex.session import checkpoint_root, work_path
+from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources import versioned
 from parlex.sources.tables import current_speeches as _current
 from parlex.sources.tables import current_versions, read_table
@@ -402,7 +402,7 @@ def route_speeches(spark: SparkSession, folder: str, quarantine_path: str, clean
     result without recomputing the checks.
     """
     checkpoint_root(spark)
-    checked = validated_speeches(spark, folder).checkpoint()
+    checked = materialize(validated_speeches(spark, folder))
     checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     checked.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
 

@@ -17,7 +17,7 @@ from parlex.functions.text import is_hidden
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators.ranking import with_line_numbers
-from parlex.session import checkpoint_root, work_path
+from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources import versioned
 from parlex.sources.tables import clean_lines, read_table
 
@@ -53,7 +53,7 @@ def run_batch(spark: SparkSession, lines: DataFrame, order: DataFrame, state_roo
         state = _empty_state(spark)
     done = state.filter(F.col("kind") == "file").select(F.col("key").alias("file"))
     pending = order.join(done, "file", "left_anti")
-    nxt = pending.orderBy("seq").limit(batch_files).select("file").checkpoint()
+    nxt = materialize(pending.orderBy("seq").limit(batch_files).select("file"))
     if nxt.limit(1).count() == 0:
         return False
     batch_lines = lines.join(F.broadcast(nxt), "file")
@@ -87,7 +87,7 @@ def incremental_word_counts_job(
     """
     checkpoint_root(spark)
     readable = lines.filter(~is_hidden("file"))
-    order = file_order(listing, readable).checkpoint()
+    order = materialize(file_order(listing, readable))
     done = 0
     while max_batches is None or done < max_batches:
         if not run_batch(spark, readable, order, state_root, batch_files):

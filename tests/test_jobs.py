@@ -11,6 +11,7 @@ import pytest
 from parlex.plans import jobs
 from parlex.sources.corpus import NestedInputError, read_corpus
 
+# A small made-up corpus of three files.
 THREE_FILES = {
     "a.txt": "We want peace, not war. The war is over; our people want peace.\nI said: my vote is mine!\n",
     "b.txt": "<CHAPTER ID=1>\nWar and peace concern us all, and the US too.\nDon't tell me the café is done.\n",

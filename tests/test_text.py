@@ -10,6 +10,7 @@ from parlex.functions import text as T
 from parlex.operators import windows as W
 from tests.models import model_following, model_tokens, model_words
 
+# Made-up lines covering case, punctuation, Unicode and the five delimiters.
 TOKEN_CASES = [
     ("The the THE the.", ["The", "the", "THE", "the."], ["the", "the", "the", "the"]),
     ("don't post-war a_b", ["don't", "post-war", "a_b"], ["dont", "postwar", "ab"]),
