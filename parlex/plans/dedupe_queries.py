@@ -58,7 +58,7 @@ def split_bad_lines(spark: SparkSession, lines: DataFrame, clean_path: str, quar
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Route every distinct line to the clean or the quarantine table; report each line's verdict."""
+    """Route every distinct line to the clean or the quarantine table; report each line's outcome."""
     base = work_path(spark, "line-quarantine")
     return split_bad_lines(spark, read_table(spark, folder, "corpus_lines"), f"{base}/clean", f"{base}/quarantine")
 

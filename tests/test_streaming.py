@@ -109,7 +109,7 @@ def test_watermark_drops_late_rows(spark):
     base = _fresh()
     feed = os.path.join(base, "feed")
     t = dt.datetime(2010, 1, 1, 10, 0)
-    # Invented speeches: the second batch moves event time on by a day; lateness is judged
+    # Invented speeches: the second batch moves event time on by a day; lateness is decided
     # against the previous batch's watermark, so the late arrival comes two batches later.
     day = dt.timedelta(days=1)
     _write_feed(

@@ -53,10 +53,10 @@ def test_route_speeches_splits_by_reason(spark, odd):
 def test_quarantine_tables_partition_the_lines(spark, odd):
     clean, bad = _fresh("clean"), _fresh("bad")
     lines = read_table(spark, odd, "corpus_lines")
-    verdicts = dedupe_queries.split_bad_lines(spark, lines, clean, bad)
+    outcomes = dedupe_queries.split_bad_lines(spark, lines, clean, bad)
     n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
-    assert n_clean + n_bad == lines.select("file", "offset").distinct().count() == verdicts.count()
-    assert n_bad == verdicts.filter("bad").count() > 0
+    assert n_clean + n_bad == lines.select("file", "offset").distinct().count() == outcomes.count()
+    assert n_bad == outcomes.filter("bad").count() > 0
 
 
 def test_dedupe_writes_one_row_per_key(spark, odd):
