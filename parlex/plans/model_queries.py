@@ -45,7 +45,7 @@ def language_identifier(spark: SparkSession, folder: str, features: int = 1 << 1
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(_char_grams(train, "text")))
-    speeches = current_speeches(spark, folder).filter(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0))
+    speeches = current_speeches(spark, folder).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     scored = model.transform(_char_grams(speeches.select("speech_id", "text"), "text"))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=indexer.labels)
     return to_label.transform(scored).select("speech_id", "predicted_lang")
