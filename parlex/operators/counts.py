@@ -126,3 +126,34 @@ def unit_word_stats(words: DataFrame, unit: str, by: Sequence[str] = ()) -> Data
         F.sum("_n").alias("n"),
         F.min(F.col(unit)).alias("first_unit"),
     )
+
+
+def vocabulary_overlap(pairs: DataFrame, key: str) -> DataFrame:
+    """Shared distinct words and Jaccard index for every pair of ``key`` values.
+
+    ``pairs``: one row per ``(key, word)`` occurrence (repeats allowed; null
+    keys are dropped). Each word is reduced to the sorted set of keys using
+    it, words are counted per distinct key set, and only those sets are
+    expanded into key pairs, so no per-word pairs are generated. Every pair of
+    keys with words gets a row, sharing nothing or not.
+    """
+    kw = pairs.filter(F.col(key).isNotNull()).select(key, "word").distinct()
+    sizes = kw.groupBy(key).agg(F.count(F.lit(1)).alias("v"))
+    sets = (
+        kw.groupBy("word")
+        .agg(F.array_sort(F.collect_list(key)).alias("keys"))
+        .groupBy("keys")
+        .agg(F.count(F.lit(1)).alias("words"))
+    )
+    a, b = f"{key}_a", f"{key}_b"
+    shared = (
+        sets.select("words", F.posexplode("keys").alias("i", a), "keys")
+        .select("words", a, F.explode(F.slice("keys", F.col("i") + 2, 1 << 20)).alias(b))
+        .groupBy(a, b)
+        .agg(F.sum("words").alias("shared"))
+    )
+    left = sizes.select(F.col(key).alias(a), F.col("v").alias("va"))
+    right = sizes.select(F.col(key).alias(b), F.col("v").alias("vb"))
+    out = left.join(right, F.col(a) < F.col(b)).join(shared, [a, b], "left")
+    n = F.coalesce("shared", F.lit(0))
+    return out.select(a, b, n.cast("bigint").alias("shared"), (n / (F.col("va") + F.col("vb") - n)).alias("jaccard"))

@@ -677,37 +677,9 @@ FROM lw GROUP BY lang
 
 
 def vocabulary_overlap_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Shared vocabulary and Jaccard index for every pair of language folders.
-
-    Each word is reduced to the sorted set of languages using it; words are
-    then counted per distinct language set, and only those few sets are
-    expanded into language pairs, so no per-word pairs are generated.
-    """
-    words = K.words(_with_lang(readable_lines(spark, folder)), keep=["lang"]).filter(F.col("lang").isNotNull())
-    lang_words = words.select("lang", "word").distinct()
-    sizes = lang_words.groupBy("lang").agg(F.count(F.lit(1)).alias("v"))
-    sets = (
-        lang_words.groupBy("word")
-        .agg(F.array_sort(F.collect_list("lang")).alias("langs"))
-        .groupBy("langs")
-        .agg(F.count(F.lit(1)).alias("words"))
-    )
-    pairs = (
-        sets.select("words", F.posexplode("langs").alias("i", "lang_a"), "langs")
-        .select("words", "lang_a", F.explode(F.slice("langs", F.col("i") + 2, 1 << 20)).alias("lang_b"))
-        .groupBy("lang_a", "lang_b")
-        .agg(F.sum("words").alias("shared"))
-    )
-    langs_a = sizes.select(F.col("lang").alias("lang_a"), F.col("v").alias("va"))
-    langs_b = sizes.select(F.col("lang").alias("lang_b"), F.col("v").alias("vb"))
-    all_pairs = langs_a.join(langs_b, F.col("lang_a") < F.col("lang_b"))
-    out = all_pairs.join(pairs, ["lang_a", "lang_b"], "left").withColumn("shared", F.coalesce("shared", F.lit(0)))
-    return out.select(
-        "lang_a",
-        "lang_b",
-        F.col("shared").cast("bigint").alias("shared"),
-        (F.col("shared") / (F.col("va") + F.col("vb") - F.col("shared"))).alias("jaccard"),
-    )
+    """Shared vocabulary and Jaccard index for every pair of language folders."""
+    words = K.words(_with_lang(readable_lines(spark, folder)), keep=["lang"])
+    return C.vocabulary_overlap(words, "lang")
 
 
 VOCABULARY_OVERLAP_BY_LANGUAGE_SQL = _sql(f"""
@@ -883,3 +855,38 @@ SELECT count(*)::BIGINT AS words_used,
        CASE WHEN count(*) >= 2 THEN regr_r2(y, x) END AS r2
 FROM ranked
 """)
+
+
+def word_counts_by_sitting(spark: SparkSession, folder: str) -> DataFrame:
+    """Word frequencies per sitting date taken from the file name (null when the name has none)."""
+    words = K.words(corpus_lines(spark, folder).withColumn("session_date", T.sitting_date("file")), keep=["session_date"])
+    return C.word_counts(words, by=["session_date"])
+
+
+SITTING_DATE_SQL = (
+    r"CASE WHEN regexp_matches(regexp_extract(file, '[^/]*$'), '^sitting-\d{4}-\d{2}-\d{2}-\d{2}\.txt(\.gz)?$') "
+    r"THEN try_strptime(regexp_extract(regexp_extract(file, '[^/]*$'), '^sitting-(\d{4}-\d{2}-\d{2})', 1), '%Y-%m-%d')::DATE END"
+)
+
+WORD_COUNTS_BY_SITTING_SQL = _sql(f"""
+SELECT {SITTING_DATE_SQL} AS session_date, word, count(*)::BIGINT AS n FROM words GROUP BY 1, 2
+""")
+
+
+def bigram_counts_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of every adjacent word pair within a line, per language folder."""
+    pairs = W.bigrams(_with_lang(corpus_lines(spark, folder)), keep=["lang"])
+    return pairs.groupBy("lang", "first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+BIGRAM_COUNTS_BY_LANGUAGE_SQL = _sql(rf"""
+, arr AS (
+  SELECT {LANG_SQL} AS lang,
+         regexp_extract_all(lower(regexp_replace(text, '[^A-Za-z0-9 \t\n\r\f]', '', 'g')), '[a-z0-9]+') AS w
+  FROM lines
+), pairs AS (
+  SELECT lang, w[i] AS first, w[i + 1] AS second
+  FROM (SELECT lang, w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2)
+)
+SELECT lang, first, second, count(*)::BIGINT AS n FROM pairs GROUP BY 1, 2, 3
+""")

@@ -418,3 +418,29 @@ SELECT d.speech_id, d.received_at,
   END AS reason
 FROM d LEFT JOIN speakers sp USING (speaker_id)
 """
+
+
+def group_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared vocabulary and Jaccard index for every pair of political groups over current speeches.
+
+    Speakers without a registry row or a group are left out.
+    """
+    words = _speech_words(spark, folder, keep=("speaker_id",))
+    per_speaker = words.select("speaker_id", "word").distinct()
+    groups = _group_of(read_table(spark, folder, "speakers"))
+    pairs = per_speaker.join(groups, "speaker_id")
+    return C.vocabulary_overlap(pairs, "political_group").withColumnsRenamed(
+        {"political_group_a": "group_a", "political_group_b": "group_b"}
+    )
+
+
+GROUP_VOCABULARY_OVERLAP_SQL = _sql("""
+, gw AS (
+  SELECT DISTINCT trim(sp.political_group) AS g, sw.word FROM sw JOIN speakers sp USING (speaker_id)
+  WHERE sp.political_group IS NOT NULL
+), v AS (SELECT g, count(*) AS v FROM gw GROUP BY g)
+, sh AS (SELECT a.g AS ga, b.g AS gb, count(*) AS shared FROM gw a JOIN gw b ON a.word = b.word AND a.g < b.g GROUP BY 1, 2)
+SELECT va.g AS group_a, vb.g AS group_b, coalesce(sh.shared, 0)::BIGINT AS shared,
+       coalesce(sh.shared, 0) / (va.v + vb.v - coalesce(sh.shared, 0)) AS jaccard
+FROM v va JOIN v vb ON va.g < vb.g LEFT JOIN sh ON sh.ga = va.g AND sh.gb = vb.g
+""")
