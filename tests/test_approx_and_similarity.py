@@ -6,7 +6,6 @@ import bisect
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from parlex.operators.similarity import similar_pairs, similarity_links
 from parlex.operators.graph import connected_components
