@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parlex.session import checkpoint_root, materialize
@@ -94,11 +94,17 @@ def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
             (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("r"),
             F.col("r").alias("old"),
         )
-        new = materialize(new)
-        stats = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dmass"),
-        ).first()
+        # The round's L1 change and dangling mass are observed while the
+        # checkpoint is written, so a round costs one job.
+        obs = Observation(f"pagerank-{round_no}")
+        new = materialize(
+            new.observe(
+                obs,
+                F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dmass"),
+            )
+        )
+        stats = obs.get
         ranks = new.select("node", "dangling", "r")
         dangling_mass = stats["dmass"]
         log.debug("pagerank round %d: L1 change %.3g", round_no, stats["delta"])
