@@ -135,12 +135,13 @@ def _label_rounds(both, labels, max_iter):
         proposals = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("nl").alias("nl"))
+        obs = Observation(f"components-{id(labels)}")
         new = materialize(
-            labels.join(proposals, "node", "left").select(
-                "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-            )
+            labels.join(proposals, "node", "left")
+            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old"))
+            .observe(obs, F.count_if(F.col("label") != F.col("old")).alias("changed"))
         )
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
+        changed = obs.get["changed"]
         labels = new.select("node", "label")
         if changed == 0:
             break
