@@ -58,18 +58,15 @@ def lsh_candidates(sets: DataFrame, bands: int = 24, rows: int = 4, seed: int =
     hashed = sets.select("file", F.xxhash64("item", F.lit(seed)).alias("h"))
     per_bin = hashed.groupBy("file", F.pmod("h", F.lit(bins)).cast("int").alias("bin")).agg(F.min("h").alias("h"))
     sig = per_bin.groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
-    keys = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(
-                    F.lit(b), *[F.coalesce(F.col("m")[F.lit(b * rows + r)], F.lit(-1)) for r in range(rows)]
-                ).alias("key"),
-                F.greatest(*[F.col("m")[F.lit(b * rows + r)].isNotNull() for r in range(rows)]).alias("filled"),
-            )
-            for b in range(bands)
-        ]
-    )
+    def band(b):
+        cells = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.element_at(F.col("m"), b * rows + r))
+        return F.struct(
+            b.alias("band"),
+            F.xxhash64(b, F.transform(cells, lambda c: F.coalesce(c, F.lit(-1)))).alias("key"),
+            F.exists(cells, lambda c: c.isNotNull()).alias("filled"),
+        )
+
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)
     # A band whose bins are all empty says nothing about shared items.
     band_keys = sig.select("file", F.explode(keys).alias("k")).filter("k.filled").select("file", "k.band", "k.key")
     left = band_keys.select(F.col("file").alias("a"), "band", "key")
