@@ -19,7 +19,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from struct import pack, unpack
 
@@ -33,6 +33,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 500_000
+SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
 def default_model() -> str:
@@ -85,21 +86,19 @@ class PieceModel:
         found.make_automaton()
         return found
 
+    @cached_property
+    def neighbours(self) -> frozenset[str]:
+        """All pairs of characters that stand next to each other in some piece."""
+        return frozenset(p[i : i + 2] for p in self.ids for i in range(len(p) - 1))
+
     @cached_property
     def parts(self) -> re.Pattern:
-        """Cuts a normalized text where no piece can cross, so that words can be remembered.
+        """Cuts a normalized text before space marks, if no piece can cross there, so that words can be remembered.
 
-        That is before a space mark, and before a sign that no piece has after a letter or digit.
         Sums of scores are rounded along the whole text, so unigram models get the text in one part.
         """
-        pairs = {(p[i], p[i + 1]) for p in self.ids for i in range(len(p) - 1)}
-        if not self.merges or any(b == SPACE != a for a, b in pairs):
-            return re.compile("(?s).+")
-        signs = {c for c in map(chr, range(128)) if not c.isalnum()}
-        while crossed := {b for a, b in pairs if b in signs and a not in signs and a != SPACE}:
-            signs -= crossed
-        cuts = re.escape("".join(sorted(signs)))
-        return re.compile(f"{SPACE}*[^{SPACE}{cuts}]+|{SPACE}*[{cuts}][^{SPACE}]*|{SPACE}+")
+        crossing = any(pair[1] == SPACE != pair[0] for pair in self.neighbours)
+        return re.compile("(?s).+" if crossing or not self.merges else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging neighbours, the best-scored merge first."""
@@ -161,17 +160,18 @@ class PieceModel:
                 begins[at] = at - 1
 
         for last, (length, piece) in self.automaton.iter(part):
-            if begins[last + 1] >= 0:
+            end = last + 1
+            if begins[end] >= 0:
                 continue
-            begin = last + 1 - length
-            if begin and begins[begin] < 0:
-                settle(begin)
-            left = lasts[begin]
-            if left >= 0:
-                fits = joins.get(left * size + piece)
-                if not (self.may_follow(left, piece) if fits is None else fits):
-                    continue
-            begins[last + 1], lasts[last + 1], counts[last + 1] = begin, piece, counts[begin] + 1
+            begin = end - length
+            if begin:
+                if begins[begin] < 0:
+                    settle(begin)
+                if (left := lasts[begin]) >= 0:
+                    fits = joins.get(left * size + piece)
+                    if not (self.may_follow(left, piece) if fits is None else fits):
+                        continue
+            begins[end], lasts[end], counts[end] = begin, piece, counts[begin] + 1
         settle(len(part))
 
     def _scored_path(self, part: str, begins: list[int], lasts: list[int], counts: list[int]) -> None:
@@ -218,27 +218,32 @@ class PieceModel:
     def _split(self, text: str | None) -> Iterable[str]:
         return self.parts.findall(self.normalizer.normalize(text)) if text else ()
 
+    def _remembered(self, part: str, known: dict, find: Callable):
+        """The result of ``find`` for a part that is not yet in ``known``.
+
+        Signs at the end of a word are looked up apart from it where no piece joins them.
+        """
+        word = part.rstrip(SIGNS)
+        if self.merges and 0 < len(word) < len(part) and part[len(word) - 1 : len(word) + 1] not in self.neighbours:
+            halves = word, part[len(word) :]
+            first, second = (known[x] if x in known else self._remembered(x, known, find) for x in halves)
+            return first + second
+        found = find(part)
+        if len(part) < 64 and len(known) < REMEMBERED:
+            known[part] = found
+        return found
+
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text; none for null and empty texts."""
         known, ids = self.encoded, []
         for part in self._split(text):
-            if (found := known.get(part)) is None:
-                found = self.encode_part(part)
-                if len(part) < 64 and len(known) < REMEMBERED:
-                    known[part] = found
-            ids += found
+            ids += known[part] if part in known else self._remembered(part, known, self.encode_part)
         return ids
 
     def count(self, text: str | None) -> int:
         """The number of ids that ``encode`` would return."""
-        known, total = self.counted, 0
-        for part in self._split(text):
-            if (found := known.get(part)) is None:
-                found = self.count_part(part)
-                if len(part) < 64 and len(known) < REMEMBERED:
-                    known[part] = found
-            total += found
-        return total
+        known = self.counted
+        return sum(known[p] if p in known else self._remembered(p, known, self.count_part) for p in self._split(text))
 
     @cached_property
     def spelled(self) -> list[bytes]:
