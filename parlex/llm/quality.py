@@ -90,7 +90,7 @@ class AttentionModel:
         return {
             "E": f["x"].T @ dh, "V": f["h"].T @ dt, "U": f["h"].T @ ds,
             "w": (f["t"] * f["s"]).T @ de, "c": f["z"].T @ error, "b": error.sum(keepdims=True),
-        }
+        }
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> AttentionModel:
         """Adam over all documents at once, on the cross-entropy of their labels."""
