@@ -82,7 +82,7 @@ def upper_tail(z: Column) -> Column:
 
 
 def battery(token: Column, alphabet: str) -> Column:
-    """The p-value of a token's randomness over an alphabet: three times the least of three tests."""
+    """The p-value of a token's randomness over an alphabet: the least of three tests, corrected for their number."""
     size, n = len(alphabet), F.length(token)
     letters = F.array(*map(F.lit, alphabet))
     squares = F.aggregate(letters, F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2)))
@@ -94,7 +94,7 @@ def battery(token: Column, alphabet: str) -> Column:
     runs = 2 * upper_tail(F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4))
     products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p.a * p.b)
     serial = 2 * upper_tail(F.abs(products / ((size * size - 1) / 12)) / F.sqrt(n - 1))
-    return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
+    return 1 - F.pow(1 - F.least(F.lit(1.0), uniform, runs, serial), F.lit(3))
 
 
 def randomness(token: Column) -> Column:
@@ -114,7 +114,8 @@ def length_class(token: Column) -> Column:
 def bounds(tokens: DataFrame, false_share: float) -> DataFrame:
     """``(length_class, bound)``: the lowest p-value to report in each class of ``tokens(length_class, p)``.
 
-    The p-values are counted in steps first, so the table that is sorted has a fixed size.
+    The number of random tokens is taken one standard error high, so that chance does not
+    dismiss them all. The p-values are counted in steps first, so the lists have a fixed size.
     """
     steps = tokens.groupBy("length_class", F.floor(F.col("p") * STEPS).alias("step")).agg(F.count("*").alias("n"))
     by_class = steps.groupBy("length_class").agg(F.collect_list(F.struct("step", "n")).alias("steps"))
@@ -122,7 +123,8 @@ def bounds(tokens: DataFrame, false_share: float) -> DataFrame:
     def above(step: Column) -> Column:
         return F.aggregate("steps", F.lit(0.0), lambda total, s: total + F.when(s.step >= step, s.n).otherwise(0))
 
-    random = 2 * above(F.lit(STEPS // 2))
+    upper = above(F.lit(STEPS // 2))
+    random = 2 * (upper + F.sqrt(upper))
     fits = F.filter(
         F.sequence(F.lit(1), F.lit(STEPS // 2)),
         lambda step: 1 - random * (1 - step / STEPS) / F.greatest(above(step), F.lit(1.0)) <= false_share,

@@ -175,16 +175,17 @@ def test_linked_embeddings_equal_all_cosines(spark):
 
 def test_secrets_and_their_redaction(spark):
     # All credentials here are made up.
-    key, token = "AKIA" + "Q7" * 10, "".join(random.Random(1).choices("ABCDEFabcdefghijklmnopqrstuvwxyz0123456789", k=44))
-    texts = [None, "", f"é API_KEY = 'abc.def1' and {key}.", "secret=token:abcdefgh", "hash " + "0a1b2c3d" * 5, f"see {token} here"]
-    texts += ["password: abc", "supercalifragilisticexpialidocious " * 3] + [f"{i} {''.join(random.Random(i).choices(token, k=44))}" for i in range(9)]
+    key, letters = "AKIA" + "Q7" * 10, secrets.ENCODINGS[-2][1]
+    texts = [None, "", f"é API_KEY = 'abc.def1' and {key}.", "secret=token:abcdefgh", "hash " + "0a1b2c3d" * 5, "see " + "Ab1" * 15]
+    texts += ["password: abc", "supercalifragilisticexpialidocious " * 3] + ["é " + "".join(random.Random(i).choices(letters, k=44)) for i in range(60)]
     rows = {r.doc_id: r for r in secrets.secrets(frame(spark, texts)).collect()}
     base = {i: [(s.kind, s.start, s.end) for s in rows[i].base] for i in rows}
     assert base[2] == [("assign", 2, 21), ("access", 27, 51)]
     assert base[3] == [] and base[6] == [] and base[0] == []
     assert base[4] == [("hex", 5, 45)]
-    assert [(s.start, s.end) for s in rows[5].added] == [(4, 48)]
-    assert rows[7].added == []
+    assert rows[5].added == rows[7].added == []
+    random_tokens = [[(s.start, s.end) for s in rows[i].added] for i in range(8, 68)]
+    assert random_tokens.count([(2, 46)]) > 50
     clean = {r.doc_id: r.text for r in secrets.redacted(frame(spark, texts)).collect()}
     assert clean[2] == "é [SECRET]' and [SECRET]."
     assert [clean[i] for i in (0, 1, 3, 6)] == [texts[i] for i in (0, 1, 3, 6)]
