@@ -148,7 +148,7 @@ def vocabulary_overlap(pairs: DataFrame, key: str) -> DataFrame:
     a, b = f"{key}_a", f"{key}_b"
     shared = (
         sets.select("words", F.posexplode("keys").alias("i", a), "keys")
-        .select("words", a, F.explode(F.slice("keys", F.col("i") + 2, 1 << 20)).alias(b))
+        .select("words", a, F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias(b))
         .groupBy(a, b)
         .agg(F.sum("words").alias("shared"))
     )

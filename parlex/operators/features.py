@@ -1,37 +1,40 @@
 """Feature vectors for MLlib models, built from grouped counts.
 
-A file's vector is assembled from its ``(word, n)`` rows, never from a list
-of its words, so a file of any length costs one row per distinct vocabulary
-word. The vocabulary is capped by a size parameter, which also bounds what is
-broadcast for the index lookup.
+Every word is hashed to one of a fixed number of buckets, so no word is left
+out and no vocabulary has to be kept or broadcast. A file's vector is assembled
+from its ``(bucket, n)`` rows, never from a list of its words.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
-def vocabulary(unit_counts: DataFrame, unit: str, size: int = 1 << 14, min_units: int = 2) -> DataFrame:
-    """``word, index``: the ``size`` words found in the most units (ties by word), 0-based."""
-    dfreq = unit_counts.groupBy("word").agg(F.count(F.lit(1)).alias("units")).filter(F.col("units") >= min_units)
-    top = dfreq.orderBy(F.col("units").desc(), F.col("word")).limit(size)
-    w = Window.orderBy(F.col("units").desc(), F.col("word"))
-    return top.select("word", (F.row_number().over(w) - 1).cast("int").alias("index"))
+def bucket_of(word: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(size)).cast("int")
 
 
 def _to_sparse(size: int):
-    def build(indices, values):
-        pairs = sorted(zip(indices, values))
-        return SparseVector(size, [i for i, _ in pairs], [float(v) for _, v in pairs])
+    def build(entries):
+        return SparseVector(size, [(e["bucket"], float(e["n"])) for e in entries or []])
 
     return F.udf(build, VectorUDT())
 
 
-def count_vectors(unit_counts: DataFrame, vocab: DataFrame, unit: str, size: int) -> DataFrame:
-    """``unit, features``: sparse count vectors over ``vocab`` (``size`` = vocabulary size)."""
-    indexed = unit_counts.join(F.broadcast(vocab), "word")
-    grouped = indexed.groupBy(unit).agg(F.collect_list("index").alias("i"), F.collect_list("n").alias("v"))
-    return grouped.select(unit, _to_sparse(size)("i", "v").alias("features"))
+def hashed_vectors(unit_counts: DataFrame, units: DataFrame, unit: str, size: int) -> DataFrame:
+    """``unit, features``: one sparse vector of bucket counts for every row of ``units``.
+
+    ``unit_counts`` has ``unit, word, n``. A unit without words gets an empty vector.
+    """
+    buckets = unit_counts.groupBy(unit, bucket_of("word", size).alias("bucket")).agg(F.sum("n").alias("n"))
+    grouped = buckets.groupBy(unit).agg(F.collect_list(F.struct("bucket", "n")).alias("entries"))
+    return units.join(grouped, unit, "left").select(unit, _to_sparse(size)("entries").alias("features"))
+
+
+def bucket_words(unit_counts: DataFrame, size: int) -> DataFrame:
+    """``bucket, word``: the most frequent word of each bucket, which names it in reports."""
+    totals = unit_counts.groupBy("word").agg(F.sum("n").alias("n"))
+    best = F.max(F.struct("n", "word"))["word"]
+    return totals.groupBy(bucket_of("word", size).alias("bucket")).agg(best.alias("word"))

@@ -109,8 +109,8 @@ def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
         dangling_mass = stats["dmass"]
         log.debug("pagerank round %d: L1 change %.3g", round_no, stats["delta"])
         if stats["delta"] < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more rounds or a larger tolerance")
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -144,5 +144,5 @@ def _label_rounds(both, labels, max_iter):
         changed = obs.get["changed"]
         labels = new.select("node", "label")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still change after {max_iter} rounds; allow more rounds")

@@ -32,10 +32,8 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``members``: ``file, rep, size`` mapping every file to its representative.
     Both are checkpointed, since each is read several times downstream.
     """
-    h1 = F.hash("item").cast("bigint")
-    h2 = F.xxhash64("item").bitwiseAND(F.lit(0xFFFFFFFF))
     prints = sets.groupBy("file").agg(
-        F.count(F.lit(1)).alias("size"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("item")).alias("s1"), F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("s2")
     )
     reps = prints.groupBy("size", "s1", "s2").agg(F.min("file").alias("rep"))
     members = prints.join(reps, ["size", "s1", "s2"]).select("file", "rep", "size")

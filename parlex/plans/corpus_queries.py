@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlex.functions import text as T
@@ -21,7 +21,8 @@ from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators import windows as W
-from parlex.session import checkpoint_root, materialize
+from parlex.session import checkpoint_root, materialize, work_path
+from parlex.sources.sinks import write_counts
 from parlex.sources.tables import corpus_lines, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
@@ -331,6 +332,11 @@ SELECT first, second, count(*)::BIGINT AS n FROM pairs GROUP BY 1, 2
 """)
 
 
+def pmi(pair: str, total: str, first: str, second: str) -> Column:
+    """Pointwise mutual information from counts, as a sum of logarithms, which no count can overflow."""
+    return F.log(pair) + F.log(total) - F.log(first) - F.log(second)
+
+
 def collocations(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
     """Adjacent pairs with their pointwise mutual information, for pairs seen ``min_count`` times.
 
@@ -352,7 +358,7 @@ def collocations(spark: SparkSession, folder: str, min_count: int = 5) -> DataFr
         "first",
         "second",
         F.col("n").alias("n_ab"),
-        F.log(F.col("n") * F.col("p_total") / (F.col("n_a") * F.col("n_b"))).alias("pmi"),
+        pmi("n", "p_total", "n_a", "n_b").alias("pmi"),
     )
 
 
@@ -372,6 +378,20 @@ WHERE pc.n >= 5
 """)
 
 
+def word_counts_job_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the frequency table as text and return the totals that were counted while writing."""
+    totals = write_counts(word_counts(spark, folder), work_path(spark, "word-counts"))
+    return spark.createDataFrame([totals], ", ".join(f"{name} bigint" for name in totals))
+
+
+WORD_COUNTS_JOB_TOTALS_SQL = f"""
+SELECT count(*)::BIGINT AS words_written, coalesce(sum(n), 0)::BIGINT AS occurrences,
+       coalesce(sum(n) FILTER (WHERE word IN ('i', 'me', 'mine', 'my')), 0)::BIGINT AS me_count,
+       coalesce(sum(n) FILTER (WHERE word IN ('our', 'ours', 'us', 'we')), 0)::BIGINT AS we_count
+FROM ({WORD_COUNTS_SQL})
+"""
+
+
 def keyword_in_context(spark: SparkSession, folder: str, keyword: str = "war", width: int = 5) -> DataFrame:
     """Every occurrence of a keyword with up to ``width`` words on each side."""
     return W.keyword_in_context(corpus_lines(spark, folder), keyword, width)
@@ -738,15 +758,16 @@ FROM (SELECT DISTINCT {LANG_SQL} AS lang FROM lines) l LEFT JOIN pl ON pl.lang I
 def pronoun_ratio_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly word totals and pronoun counts by the sitting year in the file name."""
     me, we = list(PRONOUNS["me_count"]), list(PRONOUNS["we_count"])
-    per_line = corpus_lines(spark, folder).select(
-        F.year(T.sitting_date("file")).cast("int").alias("year"), T.words("text").alias("w")
-    ).select(
-        "year",
+    # Lines shrink to their counts before repeats are removed, so no text is shuffled.
+    per_line = readable_lines(spark, folder).select("file", "offset", T.words("text").alias("w")).select(
+        "file",
+        "offset",
         F.size("w").alias("t"),
         F.size(F.filter("w", lambda x: x.isin(me))).alias("m"),
         F.size(F.filter("w", lambda x: x.isin(we))).alias("u"),
     )
-    agg = per_line.groupBy("year").agg(
+    year = F.regexp_extract(T.base_name("file"), T.SITTING_NAME, 1)
+    agg = per_line.distinct().groupBy(F.when(year != "", year.cast("int")).alias("year")).agg(
         F.sum("t").cast("bigint").alias("words"),
         F.sum("m").cast("bigint").alias("me_count"),
         F.sum("u").cast("bigint").alias("we_count"),
@@ -765,7 +786,7 @@ def sitting_sql(part: int) -> str:
 
 PRONOUN_RATIO_BY_YEAR_SQL = _sql(rf"""
 , ly AS (
-  SELECT ({sitting_sql(1)})::INTEGER AS year,
+  SELECT nullif(regexp_extract(file, '(?:^|/)sitting-(\d{{4}})-\d{{2}}-\d{{2}}-\d{{2}}\.txt(?:\.gz)?$', 1), '')::INTEGER AS year,
          regexp_extract_all(lower(regexp_replace(text, '[^A-Za-z0-9 \t\n\r\f]', '', 'g')), '[a-z0-9]+') AS w
   FROM lines
 ), y AS (

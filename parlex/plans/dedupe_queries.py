@@ -76,19 +76,17 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's content is the set of its ``(offset, text)`` lines. Files are
     grouped by an order-independent fingerprint (line count, total length and
-    two independent 32-bit hash sums), computed with plain aggregates so no
+    the parity of two 64-bit hashes), computed with plain aggregates so no
     file's lines are ever gathered in one place. Each member is then verified
     line by line against its group's smallest path with an equi-join, so only
     exact copies are reported.
     """
     lines = all_distinct_lines(spark, folder)
-    h1 = F.hash("offset", "text").cast("bigint")
-    h2 = F.xxhash64("text", "offset").bitwiseAND(F.lit(0xFFFFFFFF))
     prints = lines.groupBy("file").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum(F.length("text").cast("bigint")).alias("chars"),
-        F.sum(h1).alias("s1"),
-        F.sum(h2).alias("s2"),
+        F.bit_xor(F.xxhash64("offset", "text")).alias("s1"),
+        F.bit_xor(F.xxhash64("text", "offset")).alias("s2"),
     )
     keys = ["k", "chars", "s1", "s2"]
     groups = prints.groupBy(*keys).agg(F.min("file").alias("canonical"), F.count(F.lit(1)).alias("members"))

@@ -10,7 +10,7 @@ from parlex.operators.graph import connected_components, pagerank
 from parlex.operators.similarity import similar_pairs, similarity_links
 from parlex.operators.tokens import words
 from parlex.session import checkpoint_root, materialize
-from parlex.sources.tables import corpus_lines, readable_lines, spread
+from parlex.sources.tables import corpus_lines, readable_lines
 
 
 def word_follow_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -34,7 +34,7 @@ def shingle_sets(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """
     checkpoint_root(spark)
     sets = W.shingles(readable_lines(spark, folder), size).select("file", F.col("shingle").alias("item")).distinct()
-    return materialize(spread(sets))
+    return materialize(sets)
 
 
 def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:

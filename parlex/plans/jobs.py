@@ -112,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from parlex.session import build_session
 
-    spark = build_session(master=None, shuffle_partitions=200)
+    spark = build_session(master=None)
     result = JOBS[argv[0]](spark, argv[1], argv[2])
     if isinstance(result, dict):
         for k, v in result.items():

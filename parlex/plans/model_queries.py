@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from parlex.functions import text as T
 from parlex.operators import counts as C
 from parlex.operators import tokens as K
-from parlex.operators.features import count_vectors, vocabulary
+from parlex.operators.features import bucket_words, hashed_vectors
 from parlex.session import checkpoint_root, materialize
-from parlex.sources.tables import corpus_lines, current_speeches
+from parlex.sources.tables import corpus_lines, current_speeches, readable_lines
 
 
 def _char_grams(df: DataFrame, text_col: str) -> DataFrame:
@@ -51,19 +51,21 @@ def language_identifier(spark: SparkSession, folder: str, features: int = 1 << 1
     return to_label.transform(scored).select("speech_id", "predicted_lang")
 
 
-def _file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file non-stop word counts; also registers the checkpoint folder the models use."""
+def _file_vectors(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Non-stop word counts per file, and the count vector of every file; both are written once."""
     checkpoint_root(spark)
     words = K.words(corpus_lines(spark, folder), keep=["file"]).filter(C.keep_expr())
-    return C.word_counts(words, by=["file"])
+    counts = materialize(C.word_counts(words, by=["file"]))
+    files = readable_lines(spark, folder).select("file").distinct()
+    return counts, materialize(hashed_vectors(counts, files, "file", buckets))
 
 
-def topic_model(spark: SparkSession, folder: str, k: int = 8, vocab_size: int = 1 << 14, max_iter: int = 20) -> DataFrame:
-    """Per file, its mixture over ``k`` LDA topics: ``file, topic, weight``, plus ``top_words`` of the topic."""
-    counts = _file_counts(spark, folder)
-    vocab = vocabulary(counts, "file", vocab_size)
-    size = max(1, vocab.count())
-    vectors = materialize(count_vectors(counts, vocab, "file", size))
+def topic_model(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 << 18, max_iter: int = 20) -> DataFrame:
+    """Per file, its mixture over ``k`` LDA topics: ``file, topic, weight``, plus ``top_words`` of the topic.
+
+    A file without words has weight 0 for every topic.
+    """
+    counts, vectors = _file_vectors(spark, folder, buckets)
     lda = LDA(k=k, maxIter=max_iter, seed=3, optimizer="online", featuresCol="features")
     model = lda.fit(vectors)
     mixes = model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix"))
@@ -71,8 +73,8 @@ def topic_model(spark: SparkSession, folder: str, k: int = 8, vocab_size: int =
         F.col("topic").cast("int").alias("topic"), F.col("termIndices").alias("terms")
     )
     words_of = (
-        topics.select("topic", F.posexplode("terms").alias("pos", "index"))
-        .join(F.broadcast(vocab), "index")
+        topics.select("topic", F.posexplode("terms").alias("pos", "bucket"))
+        .join(bucket_words(counts, buckets), "bucket")
         .groupBy("topic")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s: s["word"]), " ").alias("top_words"))
     )
@@ -80,12 +82,9 @@ def topic_model(spark: SparkSession, folder: str, k: int = 8, vocab_size: int =
     return rows.join(F.broadcast(words_of), "topic").select("file", F.col("topic").cast("int"), "weight", "top_words")
 
 
-def file_clusters(spark: SparkSession, folder: str, k: int = 8, vocab_size: int = 1 << 14) -> DataFrame:
+def file_clusters(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 << 16) -> DataFrame:
     """Each file's k-means cluster over L2-normalized TF-IDF vectors: ``file, cluster``."""
-    counts = _file_counts(spark, folder)
-    vocab = vocabulary(counts, "file", vocab_size, min_units=1)
-    size = max(1, vocab.count())
-    vectors = materialize(count_vectors(counts, vocab, "file", size))
+    _, vectors = _file_vectors(spark, folder, buckets)
     tfidf = IDF(inputCol="features", outputCol="tfidf").fit(vectors).transform(vectors)
     normed = Normalizer(inputCol="tfidf", outputCol="unit", p=2.0).transform(tfidf)
     model = KMeans(k=k, seed=5, featuresCol="unit", predictionCol="cluster").fit(normed)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parlex.functions import text as T
 from parlex.operators import counts as C
@@ -65,14 +66,24 @@ def heavy_hitter_words(spark: SparkSession, folder: str, share: float = 0.001, e
 
 
 def word_frequency_quantiles(
-    spark: SparkSession, folder: str, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999), accuracy: int = 10000
+    spark: SparkSession, folder: str, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999), tolerance: float = 0.01
 ) -> DataFrame:
-    """Approximate quantiles of the per-word counts (Greenwald-Khanna summaries per task)."""
+    """Quantiles of the per-word counts: for each probability, the count whose share of words up to it is nearest.
+
+    If no share lies within ``tolerance``, because too many words have the same
+    count, it is the smallest count that reaches the probability.
+    """
     counts = C.word_counts(K.words(corpus_lines(spark, folder)))
-    qs = counts.agg(F.percentile_approx("n", list(probabilities), accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"), F.col("q").alias("q"))
-    return (
-        qs.filter(F.col("q").isNotNull())
-        .select(F.explode(pairs).alias("x"))
-        .select(F.col("x.p").alias("p"), F.col("x.q").cast("bigint").alias("q"))
-    )
+    return count_quantiles(counts, probabilities, tolerance)
+
+
+def count_quantiles(counts: DataFrame, probabilities: Sequence[float], tolerance: float) -> DataFrame:
+    """``p, q`` from ``n``, one row per word. Only one row for each different count is sorted."""
+    per_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    up_to, all_words = F.sum("words").over(Window.orderBy("n")), F.sum("words").over(Window.partitionBy())
+    shares = per_count.select(F.col("n").alias("q"), (up_to / all_words).alias("share"))
+    ps = F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p")
+    off = F.round(F.abs(F.col("share") - F.col("p")), 12)
+    nearest, reaching = F.min(F.struct(off.alias("off"), "q")), F.min(F.when(F.col("share") >= F.col("p"), F.col("q")))
+    best = shares.select("q", "share", ps).groupBy("p").agg(nearest.alias("near"), reaching.alias("reaching"))
+    return best.select("p", F.when(F.col("near.off") <= tolerance, F.col("near.q")).otherwise(F.col("reaching")).cast("bigint").alias("q"))

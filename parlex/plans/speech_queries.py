@@ -391,11 +391,12 @@ def validated_speeches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_speeches(spark: SparkSession, folder: str) -> DataFrame:
-    """``speech_id, received_at, reason`` for every distinct delivery."""
-    return validated_speeches(spark, folder).select("speech_id", "received_at", "reason")
+    """Route every distinct delivery to the clean or the quarantine table; report each one's reason."""
+    base = work_path(spark, "speech-quarantine")
+    return route_speeches(spark, folder, f"{base}/quarantine", f"{base}/clean")
 
 
-def route_speeches(spark: SparkSession, folder: str, quarantine_path: str, clean_path: str) -> None:
+def route_speeches(spark: SparkSession, folder: str, quarantine_path: str, clean_path: str) -> DataFrame:
     """Write failing deliveries with their reason to a quarantine table, the rest to the clean table.
 
     The validated rows are checkpointed once so both writes read the same
@@ -405,6 +406,7 @@ def route_speeches(spark: SparkSession, folder: str, quarantine_path: str, clean
     checked = materialize(validated_speeches(spark, folder))
     checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     checked.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
+    return checked.select("speech_id", "received_at", "reason")
 
 
 VALIDATE_SPEECHES_SQL = r"""

@@ -16,20 +16,24 @@ def build_session(
     Pass ``master=None`` under ``spark-submit`` so the cluster's master (and
     its memory settings) are used.
     """
-    builder = SparkSession.builder
+    builder = SparkSession.builder.appName(app)
+    for key, value in session_settings(master, shuffle_partitions, driver_memory).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def session_settings(master: str | None, shuffle_partitions: int, driver_memory: str) -> dict[str, str]:
+    """What ``build_session`` sets. Without a master, everything that sizes the job is left to the cluster."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.sql.execution.arrow.pyspark.enabled": "true"}
     if master is not None:
-        builder = builder.master(master).config("spark.driver.memory", driver_memory)
-    return (
-        builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+        settings |= {
+            "spark.master": master,
+            "spark.driver.memory": driver_memory,
+            "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    return settings
 
 
 def checkpoint_root(spark: SparkSession) -> str:

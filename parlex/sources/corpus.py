@@ -17,21 +17,20 @@ def _visible(name: str) -> bool:
 
 
 def _check_input(spark: SparkSession, path: str, recursive: bool) -> None:
-    fs, p, jvm = versioned._fs(spark, path)
-    if not fs.exists(p):
-        matches = fs.globStatus(p)
-        if matches is None or len(matches) == 0:
-            raise FileNotFoundError(f"input path does not exist: {path}")
-        return
-    if recursive or not fs.getFileStatus(p).isDirectory():
+    fs, p, _ = versioned._fs(spark, path)
+    matches = [fs.getFileStatus(p)] if fs.exists(p) else list(fs.globStatus(p) or [])
+    if not matches:
+        raise FileNotFoundError(f"input path does not exist: {path}")
+    if recursive:
         return
-    nested = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and _visible(s.getPath().getName())]
+    inside = (s for m in matches if m.isDirectory() for s in fs.listStatus(m.getPath()))
+    nested = [s.getPath().getName() for s in inside if s.isDirectory() and _visible(s.getPath().getName())]
     if nested:
         raise NestedInputError(f"flat read of {path} found subfolders {sorted(nested)[:5]}; read recursively")
 
 
-def read_corpus(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """Lines of the text files under ``path``: ``file`` (full path) and ``text``.
+def read_corpus(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
+    """Lines of the text files under ``path``, a folder, a pattern or a list of them: ``file`` (full path) and ``text``.
 
     LF, CR and CRLF end lines, a leading BOM is dropped, ``.gz`` files are
     decompressed, and names starting with ``_`` or ``.`` are skipped. A missing
@@ -39,7 +38,8 @@ def read_corpus(spark: SparkSession, path: str, recursive: bool = False) -> Data
     subfolders (plain Spark would silently read only part of the tree).
     Files are split across tasks by the reader, so the scan is parallel.
     """
-    _check_input(spark, path, recursive)
+    for one in [path] if isinstance(path, str) else path:
+        _check_input(spark, one, recursive)
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

@@ -46,13 +46,20 @@ def write_summary(summary: DataFrame, path: str, labels: Mapping[str, str] | Non
 def write_counts(
     counts: DataFrame, path: str, groups: Mapping[str, Sequence[str]] = PRONOUNS
 ) -> dict[str, int]:
-    """Write the frequency table sorted by word and return the group totals seen by that write.
+    """Write the frequency table sorted by word and return the totals seen by that write.
+
+    These are ``words_written``, ``occurrences`` and the total of each group.
 
     The totals are observed on the sorted data, after the sort's sampling pass,
     so each row is counted exactly once.
     """
     obs = Observation("group_totals")
-    ordered = counts.orderBy("word").observe(obs, *group_totals_from_counts(counts, groups))
+    ordered = counts.orderBy("word").observe(
+        obs,
+        F.count(F.lit(1)).alias("words_written"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("occurrences"),
+        *group_totals_from_counts(counts, groups),
+    )
     write_tab_lines(ordered, path, "word", "n")
     return {k: int(v) for k, v in obs.get.items()}
 

@@ -76,8 +76,8 @@ def write_version(df: DataFrame, spark: SparkSession, root: str, n: int) -> bool
 
 
 def write_next(df: DataFrame, spark: SparkSession, root: str) -> int:
-    """Write ``df`` as the next version of the table and return its number."""
+    """Write ``df`` as the next version of the table and return its number; leftovers of a failed try do no harm."""
     v = latest_version(spark, root)
     n = 0 if v is None else v + 1
-    df.write.mode("errorifexists").parquet(f"{root}/v={n}")
+    write_version(df, spark, root, n)
     return n

@@ -74,7 +74,7 @@ def test_stopword_job_writes_four_lines_in_order(spark, corpus):
 def test_word_counts_job(spark, corpus):
     out = _out()
     totals = jobs.run_word_counts(spark, corpus, out)
-    assert totals == {"me_count": 4, "we_count": 4}
+    assert totals == {"words_written": 29, "occurrences": 46, "me_count": 4, "we_count": 4}
     lines = _read_lines(spark, out)
     assert len(lines) == 29
     assert lines[0] == "after\t1" and lines[-1] == "we\t1"
