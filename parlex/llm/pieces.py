@@ -280,7 +280,8 @@ def encoded(docs: DataFrame, model: str | None = None, column: str = "piece_ids"
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else pieces.value.encode(t) for t in texts], dtype=object)
 
-    return docs.withColumn(column, ids("text"))
+    # Otherwise Spark would encode again for each later column that uses the ids.
+    return docs.withColumn(column, ids.asNondeterministic()("text"))
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", column: str = "decoded") -> DataFrame:
@@ -289,7 +290,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", c
 
     @pandas_udf("string")
     def text(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else pieces.value.decode(x) for x in lists], dtype=object)
+        return pd.Series([None if x is None else pieces.value.decode(x.tolist()) for x in lists], dtype=object)
 
     return rows.withColumn(column, text(ids))
 
