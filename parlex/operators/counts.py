@@ -21,11 +21,6 @@ def word_counts(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def distinct_count(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """One row: the exact number of distinct non-null values of ``column``."""
-    return df.agg(F.count_distinct(column).alias(alias))
-
-
 def rare_word_count(counts: DataFrame, below: int = 4) -> DataFrame:
     """One row: distinct words with frequency strictly under ``below``."""
     return counts.agg(F.count_if(F.col("n") < below).cast("bigint").alias("rare_words"))
@@ -63,21 +58,6 @@ def summary_rows(summary: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS, l
     return renamed.unpivot([], labels, "metric", "value")
 
 
-def group_totals(words: DataFrame, groups: Mapping[str, Sequence[str]] = PRONOUNS) -> DataFrame:
-    """One row with one column per named word group: its total occurrences.
-
-    The aggregate runs directly on the word occurrences, so it needs no
-    shuffle by word: each task counts its own rows and one row per task is
-    combined.
-    """
-    return words.agg(
-        *[
-            F.coalesce(F.count_if(F.col("word").isin(list(terms))), F.lit(0)).cast("bigint").alias(name)
-            for name, terms in groups.items()
-        ]
-    )
-
-
 def group_totals_from_counts(counts: DataFrame, groups: Mapping[str, Sequence[str]] = PRONOUNS) -> list[Column]:
     """Aggregate expressions summing ``n`` of each group's words in a frequency table."""
     return [

@@ -44,6 +44,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 1000,
+    piece_size: int = 1_000_000,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
@@ -53,8 +54,9 @@ def pagerank(
     teleport is uniform. Iterates until the L1 change falls below ``tol``.
     Returns ``node, score``.
 
-    The transition table and the rank table are both hash-partitioned by
-    node, so a round's join needs no new shuffle of the edges. Each round's
+    The transition table is partitioned once, so a round's join needs no new
+    shuffle of the edges. The edges of a node with more than ``piece_size`` of
+    them are split into pieces, each of which gets the node's rank. Each round's
     ranks are checkpointed to the shared folder, which keeps every round's
     plan the same size.
     """
@@ -62,19 +64,20 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
-    parts = spark.sparkContext.defaultParallelism
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.ceil(F.count(F.lit(1)) / piece_size).cast("int")
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"), pieces.alias("pieces"))
     trans = materialize(
         edges.join(out, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .repartition(parts, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "pieces").cast("int").alias("piece"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src", "piece")
     )
     ranks = materialize(
-        nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.col("has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r"))
+        nodes.join(out.select(F.col("src").alias("node"), "pieces"), "node", "left")
+        .select("node", F.coalesce("pieces", F.lit(0)).alias("pieces"), F.lit(1.0 / n).alias("r"))
         .repartition(parts, "node")
     )
-    dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+    dangling_mass = ranks.filter("pieces = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     with _FixedPlans(spark):
         ranks = _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter)
     return ranks.select("node", F.col("r").alias("score"))
@@ -82,15 +85,17 @@ def pagerank(
 
 def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
     for round_no in range(1, max_iter + 1):
+        piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+        sent = ranks.filter("pieces > 0").select(F.col("node").alias("src"), "r", piece)
         contrib = (
-            trans.join(ranks.select(F.col("node").alias("src"), "r"), "src")
+            trans.join(sent, ["src", "piece"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = ranks.join(contrib, "node", "left").select(
             "node",
-            "dangling",
+            "pieces",
             (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("r"),
             F.col("r").alias("old"),
         )
@@ -101,11 +106,11 @@ def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
             new.observe(
                 obs,
                 F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dmass"),
+                F.coalesce(F.sum(F.when(F.col("pieces") == 0, F.col("r"))), F.lit(0.0)).alias("dmass"),
             )
         )
         stats = obs.get
-        ranks = new.select("node", "dangling", "r")
+        ranks = new.select("node", "pieces", "r")
         dangling_mass = stats["dmass"]
         log.debug("pagerank round %d: L1 change %.3g", round_no, stats["delta"])
         if stats["delta"] < tol:

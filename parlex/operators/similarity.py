@@ -1,19 +1,15 @@
-"""Near-duplicate detection over sets of shingles.
+"""Exact near-duplicate detection over sets of shingles.
 
 Pipeline, all DataFrame operations:
 
 1. Files with identical shingle sets are collapsed to one representative,
-   using an order-independent fingerprint (set size and two hash sums). This
-   keeps every later step from generating pairs among exact copies.
-2. One-permutation MinHash signatures of the representatives: one hash per
-   item, ``bands * rows`` bins, the minimum per bin taken by a grouped
-   aggregate (map-side combined, so at most one value per file and bin is
-   shuffled).
-3. LSH banding: files agreeing on all ``rows`` bins of some band become
-   candidates. With 24 bands of 4 rows a pair at Jaccard 0.8 agrees on a
-   band with probability about 0.41, so it is missed with probability about
-   (1 - 0.41)^24, roughly 3e-6, when the sets fill the bins.
-4. Every candidate pair is verified by an exact intersection count (a join on
+   using an order-independent fingerprint (set size and the parity of two
+   hashes). This keeps every later step from generating pairs among copies.
+2. All shingles are put in one order, the rarest first. Two sets of ``n`` and
+   ``m >= n`` shingles with a Jaccard index of at least ``t`` share ``t * m`` of
+   them or more, so the first ``n - ceil(t * n) + 1`` shingles of each have one in
+   common. Only these are joined, and a rare shingle has few partners.
+3. Every candidate pair is verified by an exact intersection count (a join on
    the shingle), and the exact Jaccard index is reported.
 """
 
@@ -21,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parlex.session import checkpoint_root, materialize
 
@@ -43,33 +40,36 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rep_sets, members
 
 
-def lsh_candidates(sets: DataFrame, bands: int = 24, rows: int = 4, seed: int = 11) -> DataFrame:
-    """Candidate pairs ``a < b`` of files that agree on a whole LSH band of their signatures.
+def rarest_items(sets: DataFrame, threshold: float, bins: int = 16) -> DataFrame:
+    """``file, item, size``: of each set the items that a set as similar as ``threshold`` must share one of.
 
-    Signatures use one-permutation hashing: each item is hashed once, its
-    hash picks one of ``bands * rows`` bins, and a file keeps the smallest
-    hash per bin (an empty bin reads as -1). The per-bin minimum is a grouped
-    aggregate combined map-side, so the work is one hash per item and each
-    file sends at most ``bands * rows`` values through the shuffle.
+    An item's place in the common order is the number of files that have it,
+    then a bin of its hash. Where a file's share ends is read off the number of
+    its items per place, so no task has to sort all items of one large file. The
+    last place is taken as a whole.
     """
-    bins = bands * rows
-    hashed = sets.select("file", F.xxhash64("item", F.lit(seed)).alias("h"))
-    per_bin = hashed.groupBy("file", F.pmod("h", F.lit(bins)).cast("int").alias("bin")).agg(F.min("h").alias("h"))
-    sig = per_bin.groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
-    def band(b):
-        cells = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.element_at(F.col("m"), b * rows + r))
-        return F.struct(
-            b.alias("band"),
-            F.xxhash64(b, F.transform(cells, lambda c: F.coalesce(c, F.lit(-1)))).alias("key"),
-            F.exists(cells, lambda c: c.isNotNull()).alias("filled"),
-        )
-
-    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)
-    # A band whose bins are all empty says nothing about shared items.
-    band_keys = sig.select("file", F.explode(keys).alias("k")).filter("k.filled").select("file", "k.band", "k.key")
-    left = band_keys.select(F.col("file").alias("a"), "band", "key")
-    right = band_keys.select(F.col("file").alias("b"), "band", "key")
-    return left.join(right, ["band", "key"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+    files = sets.groupBy("item").agg(F.count(F.lit(1)).alias("files"))
+    place = F.struct("files", F.pmod(F.xxhash64("item"), F.lit(bins)).alias("bin"))
+    placed = materialize(sets.join(files, "item").select("file", "item", place.alias("place")))
+    per_place = placed.groupBy("file", "place").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("file")
+    before = F.sum("n").over(whole.orderBy("place")) - F.col("n")
+    size = F.sum("n").over(whole)
+    # The small deduction keeps rounding from making the share too short.
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1
+    taken = per_place.select("file", "place", before.alias("before"), size.alias("size")).filter(F.col("before") < needed)
+    # An item that only one file has leads nowhere.
+    ends = taken.groupBy("file", "size").agg(F.max("place").alias("end")).filter("end.files > 1")
+    return placed.filter("place.files > 1").join(ends, "file").filter("place <= end").select("file", "item", "size")
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a < b`` of files that may reach ``threshold``; no pair that does is missing."""
+    index = rarest_items(sets, threshold)
+    left = index.select(F.col("file").alias("a"), "item", F.col("size").alias("na"))
+    right = index.select(F.col("file").alias("b"), "item", F.col("size").alias("nb"))
+    fits = F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-6
+    return left.join(right, "item").filter((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
 
 
 def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -88,14 +88,14 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 4) -> DataFrame:
+def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs ``a < b`` of files with Jaccard at least ``threshold`` and their exact index.
 
     Exact copies are linked to each other with similarity 1; those pairs are
     part of the result, so their number is the size of the output.
     """
     reps, members = collapse_identical(sets)
-    verified = exact_jaccard(lsh_candidates(reps, bands, rows), reps).filter(F.col("similarity") >= threshold)
+    verified = exact_jaccard(candidate_pairs(reps, threshold), reps).filter(F.col("similarity") >= threshold)
     ma = members.select(F.col("rep").alias("a"), F.col("file").alias("fa"))
     mb = members.select(F.col("rep").alias("b"), F.col("file").alias("fb"))
     across = verified.join(ma, "a").join(mb, "b").select("fa", "fb", "similarity")
@@ -111,13 +111,13 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 24, rows
     ).distinct()
 
 
-def similarity_links(sets: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 4) -> DataFrame:
+def similarity_links(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Edges ``a, b`` whose connected components equal those of the similarity graph.
 
     Verified links between representatives, plus one link from every copy to
     its representative (a star per group of identical files, never all pairs).
     """
     reps, members = collapse_identical(sets)
-    verified = exact_jaccard(lsh_candidates(reps, bands, rows), reps).filter(F.col("similarity") >= threshold)
+    verified = exact_jaccard(candidate_pairs(reps, threshold), reps).filter(F.col("similarity") >= threshold)
     stars = members.filter(F.col("file") != F.col("rep")).select(F.col("file").alias("a"), F.col("rep").alias("b"))
     return verified.select("a", "b").union(stars)

@@ -31,13 +31,16 @@ def _cells(word: Column, depth: int, width: int, seed: int) -> Column:
     )
 
 
-def count_min_sketch(words: DataFrame, eps: float, delta: float, seed: int = 7) -> DataFrame:
-    """The sketch of a word-occurrence DataFrame as rows ``row, cell, c``."""
+def count_min_sketch(counts: DataFrame, eps: float, delta: float, seed: int = 7) -> DataFrame:
+    """The sketch of word counts ``word, n`` as rows ``row, cell, c``.
+
+    A word may have several counts, such as one per batch.
+    """
     depth, width = sketch_shape(eps, delta)
     return (
-        words.select(F.explode(_cells(F.col("word"), depth, width, seed)).alias("x"))
+        counts.select("n", F.explode(_cells(F.col("word"), depth, width, seed)).alias("x"))
         .groupBy("x.row", "x.cell")
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.sum("n").alias("c"))
     )
 
 

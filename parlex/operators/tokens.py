@@ -37,8 +37,3 @@ def word_positions(df: DataFrame, text_col: str = "text", keep: Sequence[str] =
 def normalized_lines(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Each line normalized whole, as the keyword-window job sees it."""
     return df.select(*keep, T.normalize_line(text_col).alias("norm_text"))
-
-
-def line_words(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
-    """Each line with its ordered word array ``words`` (for pairs and shingles)."""
-    return df.select(*keep, T.words(text_col).alias("words"))

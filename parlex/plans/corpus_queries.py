@@ -23,7 +23,7 @@ from parlex.operators import tokens as K
 from parlex.operators import windows as W
 from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources.sinks import write_counts
-from parlex.sources.tables import corpus_lines, read_table, readable_lines
+from parlex.sources.tables import corpus_lines, once_per_line, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
 # Shared SQL prelude: the cleaned corpus, its words and the frequency table.
@@ -111,26 +111,19 @@ WORD_COUNTS_SQL = _sql("SELECT word, n::BIGINT AS n FROM counts")
 def pronoun_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of first-person singular against plural pronouns.
 
-    Counted per line from the word array, so no word rows are generated and
-    nothing is shuffled but one partial row per task.
+    Counted per line from the word array, so no word rows are generated.
     """
-    return word_group_columns(corpus_lines(spark, folder), PRONOUNS)
+    lines = readable_lines(spark, folder).withColumn("w", T.words("text"))
+    per_line = once_per_line(lines, *[_member_count("w", terms).alias(name) for name, terms in PRONOUNS.items()])
+    return per_line.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in PRONOUNS])
 
 
-def _member_count(array_col: str, terms: Sequence[str]):
+def _member_count(array_col: str, terms: Sequence[str]) -> Column:
     """Number of elements of an array column that are among ``terms``."""
     terms = list(terms)
     return F.size(F.filter(array_col, lambda x: x.isin(terms)))
 
 
-def word_group_columns(lines: DataFrame, groups: dict[str, Sequence[str]]) -> DataFrame:
-    """One row: per group the occurrences of its words, counted per line without exploding."""
-    per_line = lines.select(T.words("text").alias("w")).select(
-        *[_member_count("w", terms).alias(name) for name, terms in groups.items()]
-    )
-    return per_line.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in groups])
-
-
 PRONOUN_TOTALS_SQL = _sql("""
 SELECT count(*) FILTER (WHERE word IN ('i','me','mine','my'))::BIGINT AS me_count,
        count(*) FILTER (WHERE word IN ('our','ours','us','we'))::BIGINT AS we_count
@@ -394,7 +387,7 @@ FROM ({WORD_COUNTS_SQL})
 
 def keyword_in_context(spark: SparkSession, folder: str, keyword: str = "war", width: int = 5) -> DataFrame:
     """Every occurrence of a keyword with up to ``width`` words on each side."""
-    return W.keyword_in_context(corpus_lines(spark, folder), keyword, width)
+    return W.keyword_in_context(readable_lines(spark, folder), keyword, width).distinct()
 
 
 KEYWORD_IN_CONTEXT_SQL = _sql(r"""
@@ -419,7 +412,7 @@ FROM hits
 
 def following_words(spark: SparkSession, folder: str, keyword: str = "war", window: int = 5) -> DataFrame:
     """Every word emitted by the non-overlapping windows after a keyword, with its place."""
-    return W.following_words_positioned(corpus_lines(spark, folder), keyword, window)
+    return W.following_words_positioned(readable_lines(spark, folder), keyword, window).distinct()
 
 
 def following_words_sql(keyword: str = "war") -> str:
@@ -445,8 +438,9 @@ FOLLOWING_WORDS_SQL = following_words_sql("war")
 
 def top_following_words(spark: SparkSession, folder: str, keyword: str = "war", window: int = 5, k: int = 5) -> DataFrame:
     """The ``k`` most frequent words in the windows after ``keyword``."""
-    emitted = W.following_words(corpus_lines(spark, folder), keyword, window)
-    return C.top_k(C.word_counts(emitted), k)
+    emitted = W.following_word_array(T.normalize_line("text"), keyword, window).alias("w")
+    hits = once_per_line(readable_lines(spark, folder), emitted)
+    return C.top_k(C.word_counts(hits.select(F.explode("w").alias("word"))), k)
 
 
 def top_following_words_sql(keyword: str = "war") -> str:
@@ -470,7 +464,7 @@ def top_following_words_per_keyword(
     The normalized line is computed once; each keyword adds one regex pass
     over it, and all keywords share one shuffle and one ranked limit.
     """
-    lines = corpus_lines(spark, folder).select(T.normalize_line("text").alias("norm"))
+    lines = readable_lines(spark, folder).select("file", "offset", T.normalize_line("text").alias("norm"))
     emitted = F.array(
         *[
             F.struct(F.lit(kw).alias("keyword"), W.following_word_array(F.col("norm"), kw, window).alias("w"))
@@ -478,7 +472,9 @@ def top_following_words_per_keyword(
         ]
     )
     rows = (
-        lines.select(F.explode(emitted).alias("e"))
+        lines.select("file", "offset", F.explode(emitted).alias("e"))
+        .filter(F.size("e.w") > 0)
+        .distinct()
         .select("e.keyword", F.explode("e.w").alias("word"))
     )
     counts = rows.groupBy("keyword", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -565,10 +561,8 @@ FROM fw JOIN ft USING (file) JOIN dfq USING (word), nf
 
 def stopword_share_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Share of stop-word occurrences among the word occurrences of each file."""
-    stop = list(STOPWORDS)
-    per_line = corpus_lines(spark, folder).select("file", T.words("text").alias("w")).select(
-        "file", F.size("w").alias("t"), F.size(F.filter("w", lambda x: x.isin(stop))).alias("s")
-    )
+    lines = readable_lines(spark, folder).withColumn("w", T.words("text"))
+    per_line = once_per_line(lines, F.size("w").alias("t"), _member_count("w", STOPWORDS).alias("s"))
     agg = per_line.groupBy("file").agg(
         F.sum("t").cast("bigint").alias("total_words"), F.sum("s").cast("bigint").alias("stop_words")
     )
@@ -602,13 +596,14 @@ def vocabulary_size_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, distinct raw tokens, distinct words and word total per language folder.
 
     Tokens and words are exploded together, tagged, so one shuffle gives both
-    distinct counts; the per-line totals are a second small aggregate.
+    distinct counts, to which repeated lines add nothing; the line totals come
+    from one number per line.
     """
-    lines = _with_lang(corpus_lines(spark, folder)).select(
-        "lang", T.raw_tokens("text").alias("toks"), T.words("text").alias("w")
-    )
-    line_stats = lines.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.size("w")), F.lit(0)).cast("bigint").alias("total_words")
+    lines = _with_lang(readable_lines(spark, folder)).withColumns({"toks": T.raw_tokens("text"), "w": T.words("text")})
+    line_stats = (
+        once_per_line(lines, "lang", F.size("w").alias("words"))
+        .groupBy("lang")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("words").cast("bigint").alias("total_words"))
     )
     tagged = F.concat(
         F.transform("toks", lambda t: F.struct(F.lit("t").alias("kind"), t.alias("v"))),
@@ -657,7 +652,7 @@ def stopword_summary_by_language(spark: SparkSession, folder: str) -> DataFrame:
     lines = _with_lang(corpus_lines(spark, folder))
     counts = C.word_counts(K.words(lines, keep=["lang"]), by=["lang"])
     summary = C.stopword_summary(counts, by=["lang"])
-    langs = lines.select("lang").distinct()
+    langs = _with_lang(readable_lines(spark, folder)).select("lang").distinct()
     joined = langs.join(summary, langs["lang"].eqNullSafe(summary["lang"]), "left")
     return joined.select(
         langs["lang"], *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in C.SUMMARY_COLUMNS]
@@ -718,24 +713,16 @@ LEFT JOIN sh ON sh.lang_a = va.lang AND sh.lang_b = vb.lang
 
 def normalization_loss_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Per language folder: tokens, tokens emptied and words altered by the ASCII normalization."""
-    toks = K.tokens(_with_lang(corpus_lines(spark, folder)), keep=["lang"]).select(
-        "lang", "token", T.normalize_token("token").alias("word")
-    )
-    per_lang = toks.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.count_if(F.col("word") == "").cast("bigint").alias("emptied"),
-        F.count_if((F.col("word") != "") & F.col("token").rlike(r"[^A-Za-z0-9\p{Punct}]")).cast("bigint").alias("altered"),
+    lines = _with_lang(readable_lines(spark, folder)).withColumn("toks", T.raw_tokens("text"))
+    emptied = F.filter("toks", lambda t: T.normalize_token(t) == "")
+    foreign = F.filter("toks", lambda t: t.rlike(r"[^A-Za-z0-9\p{Punct}]") & (T.normalize_token(t) != ""))
+    per_line = once_per_line(
+        lines, "lang", F.size("toks").alias("t"), F.size(emptied).alias("e"), F.size(foreign).alias("a")
     )
-    langs = _with_lang(corpus_lines(spark, folder)).select("lang").distinct()
-    joined = langs.join(per_lang, langs["lang"].eqNullSafe(per_lang["lang"]), "left")
-    tokens_ = F.coalesce("tokens", F.lit(0)).cast("bigint")
-    emptied = F.coalesce("emptied", F.lit(0)).cast("bigint")
-    return joined.select(
-        langs["lang"],
-        tokens_.alias("tokens"),
-        emptied.alias("emptied"),
-        F.coalesce("altered", F.lit(0)).cast("bigint").alias("altered"),
-        F.when(tokens_ > 0, (tokens_ - emptied) / tokens_).alias("kept_share"),
+    return (
+        per_line.groupBy("lang")
+        .agg(*[F.sum(c).cast("bigint").alias(name) for c, name in (("t", "tokens"), ("e", "emptied"), ("a", "altered"))])
+        .withColumn("kept_share", F.when(F.col("tokens") > 0, (F.col("tokens") - F.col("emptied")) / F.col("tokens")))
     )
 
 
@@ -757,17 +744,15 @@ FROM (SELECT DISTINCT {LANG_SQL} AS lang FROM lines) l LEFT JOIN pl ON pl.lang I
 
 def pronoun_ratio_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly word totals and pronoun counts by the sitting year in the file name."""
-    me, we = list(PRONOUNS["me_count"]), list(PRONOUNS["we_count"])
-    # Lines shrink to their counts before repeats are removed, so no text is shuffled.
-    per_line = readable_lines(spark, folder).select("file", "offset", T.words("text").alias("w")).select(
-        "file",
-        "offset",
+    lines = readable_lines(spark, folder).withColumn("w", T.words("text"))
+    per_line = once_per_line(
+        lines,
         F.size("w").alias("t"),
-        F.size(F.filter("w", lambda x: x.isin(me))).alias("m"),
-        F.size(F.filter("w", lambda x: x.isin(we))).alias("u"),
+        _member_count("w", PRONOUNS["me_count"]).alias("m"),
+        _member_count("w", PRONOUNS["we_count"]).alias("u"),
     )
     year = F.regexp_extract(T.base_name("file"), T.SITTING_NAME, 1)
-    agg = per_line.distinct().groupBy(F.when(year != "", year.cast("int")).alias("year")).agg(
+    agg = per_line.groupBy(F.when(year != "", year.cast("int")).alias("year")).agg(
         F.sum("t").cast("bigint").alias("words"),
         F.sum("m").cast("bigint").alias("me_count"),
         F.sum("u").cast("bigint").alias("we_count"),
@@ -844,7 +829,8 @@ def zipf_fit(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("before") + F.col("c") * chunk + 1).alias("r0"),
         F.least(F.col("before") + F.col("m"), F.col("before") + (F.col("c") + 1) * chunk).alias("r1"),
     )
-    ranks = chunks.select("n", F.explode(F.sequence("r0", "r1")).alias("r"))
+    # The window left all chunks in one partition.
+    ranks = chunks.repartition("r0").select("n", F.explode(F.sequence("r0", "r1")).alias("r"))
     pts = ranks.select(F.log("r").alias("x"), F.log("n").alias("y"))
     stats = pts.agg(
         F.count(F.lit(1)).alias("k"),
@@ -853,6 +839,7 @@ def zipf_fit(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
+        (F.max("y") > F.min("y")).alias("varied"),
     )
     k = F.col("k")
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / k
@@ -864,7 +851,7 @@ def zipf_fit(spark: SparkSession, folder: str) -> DataFrame:
         k.cast("bigint").alias("words_used"),
         F.when(ok, -slope).alias("s"),
         F.when(ok, (F.col("sy") - slope * F.col("sx")) / k).alias("a"),
-        F.when(ok & (syy_c > 0), sxy_c * sxy_c / (sxx_c * syy_c)).when(ok, F.lit(1.0)).alias("r2"),
+        F.when(ok & F.col("varied"), sxy_c * sxy_c / (sxx_c * syy_c)).when(ok, F.lit(1.0)).alias("r2"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,32 +37,26 @@ def approx_vocabulary_size_by_language(spark: SparkSession, folder: str, rsd: fl
 
 def approx_word_counts(spark: SparkSession, folder: str, eps: float = 0.0005, delta: float = 0.001) -> DataFrame:
     """Every distinct word with a count-min estimate that never falls below its count."""
-    words = K.words(corpus_lines(spark, folder))
-    sketch = count_min_sketch(words, eps, delta)
-    vocabulary = readable_words_set(spark, folder)
-    return sketch_estimates(vocabulary, sketch, eps, delta)
-
-
-def readable_words_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct words of the readable files (repeated lines add no words)."""
-    return K.words(readable_lines(spark, folder)).select("word").distinct()
+    counts = C.word_counts(K.words(corpus_lines(spark, folder)))
+    return sketch_estimates(counts, count_min_sketch(counts, eps, delta), eps, delta)
 
 
 def heavy_hitter_words(spark: SparkSession, folder: str, share: float = 0.001, eps: float = 0.0001) -> DataFrame:
-    """Words whose count-min estimate reaches ``share`` of all occurrences.
+    """Words that make up at least ``share`` of all occurrences, with estimates in bounded memory.
 
-    Estimates never undercount, so every word at or above the share is
-    reported; the sketch width ``e / eps`` keeps the overestimate within
-    ``eps * N`` with high probability.
+    Each task keeps a frequent-items sketch of fixed size, and only the
+    sketches are shuffled. An estimate is never below the count and exceeds it
+    by at most ``3.5 / size`` of all occurrences, where ``size`` is the sketch's
+    table, at least as long as the number of words it may track. Fewer than
+    ``1 / (share - eps)`` words can therefore reach the share.
     """
+    tracked, most = math.ceil(3.5 / eps), math.ceil(1 / (share - eps))
     words = K.words(corpus_lines(spark, folder))
-    sketch = count_min_sketch(words, eps, 0.001)
-    total = sketch.filter(F.col("row") == 0).agg(F.sum("c").alias("total")).withColumn("_one", F.lit(1))
-    est = sketch_estimates(readable_words_set(spark, folder), sketch, eps, 0.001).withColumn("_one", F.lit(1))
+    sketched = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("word").alias("total"))
     return (
-        est.join(F.broadcast(total), "_one")
-        .filter(F.col("n_est") >= F.col("total") * share)
-        .select("word", "n_est")
+        sketched.select(F.explode("top").alias("t"), "total")
+        .filter(F.col("t.count") >= F.col("total") * share)
+        .select(F.col("t.item").alias("word"), F.col("t.count").alias("n_est"))
     )
 
 

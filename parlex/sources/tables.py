@@ -6,7 +6,7 @@ every job of the corpus shares, so the jobs themselves never repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,20 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer pieces than task slots.
-
-    A table stored as one large Parquet row group is read by a single task;
-    redistributing it once lets the tokenizing stages that follow run in
-    parallel. Inputs that already split into enough pieces are left as they
-    are, so large tables pay nothing.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def clean_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line of the readable files.
 
@@ -50,7 +36,16 @@ def readable_lines(spark: SparkSession, folder: str) -> DataFrame:
     counts, sets of files per word), a repeated line adds nothing, so these
     jobs skip the de-duplicating shuffle of the full text.
     """
-    return spread(read_table(spark, folder, "corpus_lines").select("file", "offset", "text").filter(~is_hidden("file")))
+    return read_table(spark, folder, "corpus_lines").select("file", "offset", "text").filter(~is_hidden("file"))
+
+
+def once_per_line(lines: DataFrame, *columns: Column) -> DataFrame:
+    """``file``, ``offset`` and the given columns of each line, repeated lines removed.
+
+    Each line shrinks to what a job needs of it before the shuffle that
+    removes repeats, so no text crosses it.
+    """
+    return lines.select("file", "offset", *columns).distinct()
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import random
 
 import pytest
 
@@ -92,6 +93,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert "g" not in comp and "d" not in comp
 
 
+def test_no_near_duplicate_is_missed(spark):
+    """Sets of 1 to 30 items, made up by changing a few items of earlier ones."""
+    rng = random.Random(5)
+    data = {}
+    for i in range(150):
+        base = rng.choice(list(data.values())) if data and i % 3 else {f"i{rng.randrange(400)}" for _ in range(rng.randint(1, 30))}
+        data[f"f{i:03}"] = set(rng.sample(sorted(base), len(base) - len(base) // 12)) | {f"i{rng.randrange(400)}" for _ in range(len(base) // 12)}
+    want = _brute(data, 0.8)
+    assert len(want) > 200
+    assert {(r.a, r.b): round(r.similarity, 6) for r in similar_pairs(_sets(spark, data), 0.8).collect()} == want
+
+
 def test_duplicate_files_verifies_content(spark, tmp_path):
     lines = [
         ("p1", 0, "same"), ("p1", 5, "text"),

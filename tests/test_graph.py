@@ -29,10 +29,11 @@ def test_pagerank_matches_power_iteration(spark):
     nodes = ["a", "b", "c", "d", "e", "f"]
     e = spark.createDataFrame(edges, "src string, dst string, weight double")
     v = spark.createDataFrame([(x,) for x in nodes], "node string")
-    got = {r.node: r.score for r in pagerank(spark, e, v).collect()}
     want = _numpy_pagerank(nodes, edges)
-    assert abs(sum(got.values()) - 1.0) < 1e-9
-    assert all(abs(got[k] - want[k]) < 1e-8 for k in nodes)
+    for piece_size in (1_000_000, 1):
+        got = {r.node: r.score for r in pagerank(spark, e, v, piece_size=piece_size).collect()}
+        assert abs(sum(got.values()) - 1.0) < 1e-9
+        assert all(abs(got[k] - want[k]) < 1e-8 for k in nodes)
 
 
 def test_components_match_union_find(spark):

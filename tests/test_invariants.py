@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from parlex.plans import corpus_queries as Q
@@ -96,6 +98,25 @@ def test_core_plans_stay_in_the_jvm_with_one_scan(spark, small, name):
     assert "ReadSchema: struct<file:string,offset:bigint,text:string>" in plan or "corpus_lines" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pronoun_totals",
+        "pronoun_ratio_by_year",
+        "stopword_share_by_file",
+        "normalization_loss_by_language",
+        "top_following_words",
+        "top_following_words_per_keyword",
+        "following_words",
+        "keyword_in_context",
+    ],
+)
+def test_no_text_is_shuffled(spark, small, name):
+    plan = getattr(Q, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert exchanges and not any("text#" in e for e in exchanges)
+
+
 def test_top_k_is_a_bounded_sort(spark, small):
     plan = _plan(Q.top_following_words(spark, small))
     assert "TakeOrderedAndProject" in plan

@@ -13,7 +13,6 @@ from parlex.plans import corpus_queries, dedupe_queries, file_queries, graph_que
 from tests.conftest import duck, norm_rows
 
 MODULES = [corpus_queries, speech_queries, file_queries, dedupe_queries, graph_queries]
-SLOW = {"near_duplicate_file_groups"}
 
 
 def _pairs():
@@ -29,8 +28,6 @@ def _pairs():
 @pytest.mark.parametrize("mod,name", _pairs())
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_equals_sql(spark, request, which, mod, name):
-    if name in SLOW and which == "odd":
-        pytest.skip("covered at the smallest scale")
     folder = request.getfixturevalue(which)
     got = norm_rows(getattr(mod, name)(spark, folder).collect())
     exp = norm_rows(duck(folder).execute(getattr(mod, name.upper() + "_SQL")).fetchall())
