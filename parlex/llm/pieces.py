@@ -24,10 +24,12 @@ from functools import cached_property
 from struct import pack, unpack
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
@@ -44,6 +46,24 @@ def float32(x: float) -> float:
     return unpack("f", pack("f", x))[0]
 
 
+class Remembered(dict):
+    """Results of ``find`` by part of a text. Only those of short parts stay, and a bounded number of them.
+
+    ``cut`` tells where a part falls into two that can be looked up one by one, or 0.
+    """
+
+    def __init__(self, find: Callable, cut: Callable[[str], int]):
+        self.find, self.cut = find, cut
+
+    def __missing__(self, part: str):
+        if at := self.cut(part):
+            return self[part[:at]] + self[part[at:]]
+        found = self.find(part)
+        if len(part) < 64 and len(self) < REMEMBERED:
+            self[part] = found
+        return found
+
+
 class PieceModel:
     """A SentencePiece model given as the bytes of its file."""
 
@@ -68,8 +88,7 @@ class PieceModel:
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == kind.BYTE}
         self.dummy_prefix = proto.normalizer_spec.add_dummy_prefix
         self.joins: dict[int, bool] = {}
-        self.encoded: dict[str, tuple[int, ...]] = {}
-        self.counted: dict[str, int] = {}
+        self.encoded, self.counted = Remembered(self.encode_part, self.cut), Remembered(self.count_part, self.cut)
 
     def __reduce__(self):
         return PieceModel, (self.data,)
@@ -195,7 +214,8 @@ class PieceModel:
                 counts[last + 1] = counts[begin] + 1
         settle(len(part))
 
-    def encode_part(self, part: str) -> tuple[int, ...]:
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a part as 32-bit integers."""
         begins, lasts, _ = self.best_path(part)
         path, end = [], len(part)
         while end:
@@ -209,7 +229,7 @@ class PieceModel:
                 ids += [self.bytes[b] for b in part[end - 1].encode()]
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        return tuple(ids)
+        return pack(f"{len(ids)}i", *ids)
 
     def count_part(self, part: str) -> int:
         """The number of ids of a part, as the best path carries it; the path itself is not walked."""
@@ -218,32 +238,18 @@ class PieceModel:
     def _split(self, text: str | None) -> Iterable[str]:
         return self.parts.findall(self.normalizer.normalize(text)) if text else ()
 
-    def _remembered(self, part: str, known: dict, find: Callable):
-        """The result of ``find`` for a part that is not yet in ``known``.
-
-        Signs at the end of a word are looked up apart from it where no piece joins them.
-        """
-        word = part.rstrip(SIGNS)
-        if self.merges and 0 < len(word) < len(part) and part[len(word) - 1 : len(word) + 1] not in self.neighbours:
-            halves = word, part[len(word) :]
-            first, second = (known[x] if x in known else self._remembered(x, known, find) for x in halves)
-            return first + second
-        found = find(part)
-        if len(part) < 64 and len(known) < REMEMBERED:
-            known[part] = found
-        return found
+    def cut(self, part: str) -> int:
+        """Where the signs at the end of a word begin, if no piece joins them to it; else 0."""
+        at = len(part.rstrip(SIGNS))
+        return at if self.merges and 0 < at < len(part) and part[at - 1 : at + 1] not in self.neighbours else 0
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for null and empty texts."""
-        known, ids = self.encoded, []
-        for part in self._split(text):
-            ids += known[part] if part in known else self._remembered(part, known, self.encode_part)
-        return ids
+        return np.frombuffer(b"".join(map(self.encoded.__getitem__, self._split(text))), np.int32)
 
     def count(self, text: str | None) -> int:
         """The number of ids that ``encode`` would return."""
-        known = self.counted
-        return sum(known[p] if p in known else self._remembered(p, known, self.count_part) for p in self._split(text))
+        return sum(map(self.counted.__getitem__, self._split(text)))
 
     @cached_property
     def spelled(self) -> list[bytes]:
@@ -268,6 +274,19 @@ def read_model(docs: DataFrame, path: str | None):
         return docs.sparkSession.sparkContext.broadcast(PieceModel(file.read()))
 
 
+def id_lists(pieces: PieceModel, texts: pa.Array) -> pa.Array:
+    """The ids of each text, held as one run of integers; null for null."""
+    ids = [pieces.encode(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    values = np.concatenate([np.zeros(0, np.int32), *ids])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=texts.is_null())
+
+
+def id_texts(pieces: PieceModel, lists: pa.Array) -> pa.Array:
+    """The text that each list of ids stands for; null for null."""
+    return pa.array((None if x.values is None else pieces.decode(x.values.to_pylist()) for x in lists), pa.string())
+
+
 def encoded(docs: DataFrame, model: str | None = None, column: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of each text in a further column, which replaces one of that name.
 
@@ -276,31 +295,44 @@ def encoded(docs: DataFrame, model: str | None = None, column: str = "piece_ids"
     """
     pieces = read_model(docs, model)
 
-    @pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else pieces.value.encode(t) for t in texts], dtype=object)
+    @arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return id_lists(pieces.value, texts)
 
-    # Otherwise Spark would encode again for each later column that uses the ids.
-    return docs.withColumn(column, ids.asNondeterministic()("text"))
+    return docs.withColumn(column, ids("text"))
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", column: str = "decoded") -> DataFrame:
     """``rows`` with the text that each list of ids stands for in a further column; null for null."""
     pieces = read_model(rows, model)
 
-    @pandas_udf("string")
-    def text(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else pieces.value.decode(x.tolist()) for x in lists], dtype=object)
+    @arrow_udf("string")
+    def text(lists: pa.Array) -> pa.Array:
+        return id_texts(pieces.value, lists)
 
     return rows.withColumn(column, text(ids))
 
 
+def encoded_and_decoded(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``docs`` with the columns of both ``encoded`` and ``decoded``, in one pass with one copy of the model."""
+    pieces = read_model(docs, model)
+
+    @arrow_udf("struct<piece_ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = id_lists(pieces.value, texts)
+        return pa.StructArray.from_arrays([ids, id_texts(pieces.value, ids)], ["piece_ids", "decoded"])
+
+    # Otherwise Spark would encode once for each of the two columns.
+    found = docs.withColumn("_both", both.asNondeterministic()("text"))
+    return found.withColumns({name: F.col(f"_both.{name}") for name in ("piece_ids", "decoded")}).drop("_both")
+
+
 def token_counts(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens)`` for every row of ``docs``; null and empty texts have 0 tokens."""
     pieces = read_model(docs, model)
 
-    @pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([pieces.value.count(t) for t in texts], dtype="int64")
+    @arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((pieces.value.count(t.as_py()) for t in texts), pa.int64())
 
     return docs.select("doc_id", count("text").alias("n_tokens"))

@@ -13,7 +13,7 @@ from parlex.sources.tables import read_table
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, and the text that they decode to."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pieces.decoded(pieces.encoded(documents)).drop("text")
+    return pieces.encoded_and_decoded(documents).drop("text")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

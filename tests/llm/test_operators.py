@@ -129,7 +129,7 @@ def test_pieces_equal_the_tokenizer_library(model_file, kind):
     texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(800)] + ["x" * 3000, " " * 99]
     for text in texts:
         ids = theirs.encode(text)
-        assert ours.encode(text) == ids
+        assert ours.encode(text).tolist() == ids
         assert ours.count(text) == len(ids)
         assert ours.decode(ids) == theirs.decode(ids)
 
@@ -138,6 +138,7 @@ def test_encoding_round_trip_and_counts(spark):
     texts = [None, "", "One two,  three\n", "漢字 😀"]
     rows = pieces.decoded(pieces.encoded(frame(spark, texts))).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == texts
+    assert pieces.encoded_and_decoded(frame(spark, texts)).orderBy("doc_id").collect() == rows
     counts = {r.doc_id: r.n_tokens for r in pieces.token_counts(frame(spark, texts)).collect()}
     assert counts == {i: len(r.piece_ids or []) for i, r in enumerate(rows)}
 
