@@ -1,60 +1,32 @@
 """Word counts over the speech feed as a Structured Streaming query.
 
 Deliveries arrive in ``received_at`` order; a correction replaces the earlier
-version of its speech. A stateful operator keyed by ``speech_id``
-(``applyInPandasWithState``) keeps each speech's current version and emits a
-change whenever a newer one arrives: the old text with sign -1 and the new
-text with sign +1. Each micro-batch's changes are tokenized and their signed
-counts added to a versioned totals table keyed by batch id, so a replayed
-batch is applied once. Operator state and source progress are kept in the
-query's checkpoint, so a stopped query resumes where it left off.
+version of its speech. Each micro-batch is merged into a log of versions: a
+folder per batch with the speeches that became newer in it, each beside the
+version it replaces. The words of the new versions are then added to a
+versioned totals table and those of the replaced ones taken off. Both tables
+are keyed by batch id, so a replayed batch is applied once, and a stopped query
+resumes where it left off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parlex.functions import text as T
+from parlex.sources import versioned
 from parlex.streaming import sinks
 
 SPEECH_SCHEMA = (
     "speech_id bigint, session_date date, chapter_no int, speaker_id bigint, lang string, "
     "spoken_at timestamp_ntz, received_at timestamp_ntz, text string"
 )
-CHANGE_SCHEMA = "speech_id long, spoken_us long, text string, sign int"
-STATE_SCHEMA = "received_us long, has_text boolean, text string, spoken_us long"
-
-
-def _rank(received_us: int, has_text: bool, text: str | None) -> tuple:
-    """Order of versions: later arrival wins, then a present text, then the greater text."""
-    return (received_us, has_text, (text or "").encode("utf-8"))
-
-
-def current_version_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per speech: emit the retraction of the old version and the new version when it changes."""
-    current = state.get if state.exists else None
-    best = current
-    for pdf in batches:
-        for received_us, text, spoken_us in zip(pdf["received_us"], pdf["text"], pdf["spoken_us"]):
-            text = None if text is None or (isinstance(text, float) and pd.isna(text)) else text
-            cand = (int(received_us), text is not None, text, int(spoken_us))
-            if best is None or _rank(*cand[:3]) > _rank(*best[:3]):
-                best = cand
-    if best is None or (current is not None and _rank(*best[:3]) == _rank(*current[:3])):
-        return
-    rows = []
-    if current is not None:
-        rows.append((key[0], current[3], current[2], -1))
-    rows.append((key[0], best[3], best[2], 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["speech_id", "spoken_us", "text", "sign"])
+#: Versions compare field by field: a later arrival wins, then a present text, then the greater text.
+VERSION = "struct<received_at: timestamp_ntz, text: string, spoken_at: timestamp_ntz>"
+LOG_SCHEMA = f"speech_id bigint, version {VERSION}, replaced {VERSION}"
 
 
 def speech_stream(spark: SparkSession, input_dir: str, max_files: int = 1) -> DataFrame:
@@ -67,23 +39,44 @@ def speech_stream(spark: SparkSession, input_dir: str, max_files: int = 1) -> Da
     )
 
 
-def changes(deliveries: DataFrame) -> DataFrame:
-    """Signed versions ``speech_id, spoken_at, text, sign`` from the current-version state."""
-    prepared = deliveries.select(
-        "speech_id",
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-        F.unix_micros(F.col("spoken_at").cast("timestamp")).alias("spoken_us"),
-        "text",
-    )
-    out = prepared.groupBy("speech_id").applyInPandasWithState(
-        current_version_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def newer_versions(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """``speech_id, version, replaced`` for the speeches of which ``batch`` has a newer version than ``known``.
+
+    Only the known speeches between the smallest and the largest id of the
+    batch are read, so Parquet skips the parts of the log that a batch of
+    neighbouring ids cannot touch.
+    """
+    newest = batch.groupBy("speech_id").agg(F.max(F.struct("received_at", "text", "spoken_at")).alias("version"))
+    low, high = batch.agg(F.min("speech_id"), F.max("speech_id")).first()
+    near = known.filter(F.col("speech_id").between(low, high) | F.col("speech_id").isNull())
+    current = near.groupBy(F.col("speech_id").alias("id")).agg(F.max("version").alias("replaced"))
+    return (
+        newest.join(current, F.col("speech_id").eqNullSafe(F.col("id")), "left")
+        .filter(F.col("replaced").isNull() | (F.col("version") > F.col("replaced")))
+        .select("speech_id", "version", "replaced")
     )
-    return out.select(
-        "speech_id",
-        F.timestamp_micros("spoken_us").cast("timestamp_ntz").alias("spoken_at"),
-        "text",
-        "sign",
+
+
+def merge_batch(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """Merge a batch into the version log; return its changes as ``speech_id, spoken_at, text, sign``.
+
+    New versions have the sign 1 and those they replace -1. A replayed batch
+    finds its folder written and returns the same changes again.
+    """
+    spark = batch.sparkSession
+    reader = spark.read.schema(LOG_SCHEMA)
+    written = versioned.committed_versions(spark, log)
+    if batch_id not in written:
+        earlier = [f"{log}/{name}" for n, name in written.items() if n < batch_id]
+        known = reader.parquet(*earlier) if earlier else spark.createDataFrame([], LOG_SCHEMA)
+        versioned.write_version(newer_versions(batch, known), spark, log, batch_id)
+        written = versioned.committed_versions(spark, log)
+    merged = reader.parquet(f"{log}/{written[batch_id]}")
+    added = merged.select("speech_id", "version.spoken_at", "version.text", F.lit(1).alias("sign"))
+    taken_off = merged.filter("replaced is not null").select(
+        "speech_id", "replaced.spoken_at", "replaced.text", F.lit(-1).alias("sign")
     )
+    return added.unionByName(taken_off)
 
 
 def _signed_words(batch: DataFrame, by_hour: bool) -> DataFrame:
@@ -100,14 +93,14 @@ def run_speech_word_counts(
     keys: Sequence[str] = ["window_start", "word"] if by_hour else ["word"]
     add = sinks.add_deltas(totals_root, keys)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        add(_signed_words(batch, by_hour), batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        add(_signed_words(merge_batch(batch, f"{totals_root}/speeches", batch_id), by_hour), batch_id)
 
     query = (
-        changes(speech_stream(spark, input_dir))
+        speech_stream(spark, input_dir)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(sink)
+        .foreachBatch(sinks.once(merge, totals_root))
         .trigger(availableNow=True)
         .start()
     )

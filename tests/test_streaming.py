@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parlex.plans import corpus_queries, speech_queries
 from parlex.streaming.file_stream import run_file_word_counts
 from parlex.streaming.incremental import incremental_word_counts_job
-from parlex.streaming.speech_stream import SPEECH_SCHEMA, run_speech_word_counts, run_watermarked_hourly_counts
+from parlex.streaming.speech_stream import SPEECH_SCHEMA, merge_batch, run_speech_word_counts, run_watermarked_hourly_counts
 from parlex.sources.tables import read_table
 
 
@@ -90,6 +90,23 @@ def test_speech_stream_takes_back_corrected_versions(spark):
     assert again == got
 
 
+def test_replayed_batch_gives_the_same_changes(spark):
+    log = os.path.join(_fresh(), "log")
+    t, hour = dt.datetime(2010, 1, 1, 11, 0), dt.timedelta(hours=1)
+    # Invented speeches: the second batch corrects speech 1, and brings speech 2 late and out of date.
+    first = spark.createDataFrame([_speech(1, t, "war"), _speech(2, t + hour, "tea"), _speech(None, t, None)], SPEECH_SCHEMA)
+    second = spark.createDataFrame([_speech(1, t + hour, "peace"), _speech(2, t, "milk")], SPEECH_SCHEMA)
+
+    def changes(batch, batch_id):
+        merged = merge_batch(batch, log, batch_id)
+        assert "Python" not in merged._jdf.queryExecution().toString()
+        return {(r.speech_id, r.text, r.sign) for r in merged.collect()}
+
+    assert changes(first, 0) == {(1, "war", 1), (2, "tea", 1), (None, None, 1)}
+    for _ in range(2):
+        assert changes(second, 1) == {(1, "war", -1), (1, "peace", 1)}
+
+
 def test_speech_stream_matches_batch_counts(spark, odd):
     base = _fresh()
     feed = os.path.join(base, "feed")
