@@ -7,16 +7,21 @@ side. By the triangle inequality, two fingerprints at most ``reach`` apart that
 lie on different sides are both within ``reach`` of the boundary, so copying
 the near side's boundary rows to the far side is enough to find every pair.
 
-The upper levels of the tree deal the fingerprints out to shards, one task
-each. Inside a shard the same splitting goes on until few rows are left, which
+The upper levels deal the fingerprints out to shards, one task each. There is
+one tree for each of ``reach + 1`` parts of the bits. Fingerprints that link are
+equal in one part at least, so that part's tree has no boundary to copy and each
+fingerprint goes to one shard of each tree. Only where very many fingerprints
+are equal in a part does the tree go on with whole fingerprints and boundaries.
+
+Inside a shard the same splitting goes on until few rows are left, which
 are compared directly. No pair is lost and no pair is written out: a shard
 returns one edge for each fingerprint that joins a component.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,8 +35,10 @@ from parlex.llm.components import Forest, connected_components
 
 SHARD_SIZE = 2_000
 SAMPLE = 40_000
+LEAST_SAMPLE = 8
 DIRECT = 1 << 20
 SEED = 42
+ALL_BITS = np.uint64(2**64 - 1)
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -71,14 +78,25 @@ def split_radius(distances: np.ndarray) -> int | None:
     return min(int(np.median(distances)), int(distances.max()) - 1)
 
 
-def build_tree(sample: np.ndarray, levels: int, first: int = 0):
-    """A tree of ``(vantage, radius, near, far)`` with the numbers of shards as its leaves."""
-    radius = split_radius(distance(sample, sample[0])) if levels and sample.size else None
-    if radius is None:
-        return first
-    near = distance(sample, sample[0]) <= radius
-    half = 1 << (levels - 1)
-    return (sample[0], radius, build_tree(sample[near][::-1], levels - 1, first), build_tree(sample[~near], levels - 1, first + half))
+def parts(reach: int) -> list[np.uint64]:
+    """Masks that cut the 64 bits into ``reach + 1`` parts; at most ``reach`` changed bits leave one of them equal."""
+    edges = [64 * i // (reach + 1) for i in range(reach + 2)]
+    return [np.uint64((1 << high) - (1 << low)) for low, high in pairwise(edges)]
+
+
+def build_tree(sample: np.ndarray, mask: np.uint64, reach: int, enough: int, numbers: Iterator[int]):
+    """A tree of ``(vantage, mask, radius, reach, near, far)`` with the numbers of shards as its leaves.
+
+    It splits by the bits of ``mask`` while they differ, then by all bits, until ``enough`` of the sample are left.
+    """
+    if sample.size > enough:
+        for bits, overlap in ((mask, 0), (ALL_BITS, reach)):
+            away = distance(sample & bits, sample[0] & bits)
+            radius = split_radius(away)
+            if radius is not None:
+                halves = sample[away <= radius][::-1], sample[away > radius]
+                return sample[0] & bits, bits, radius, overlap, *(build_tree(half, mask, reach, enough, numbers) for half in halves)
+    return next(numbers)
 
 
 def sides(codes: np.ndarray, home: np.ndarray, vantage, radius: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,15 +111,15 @@ def sides(codes: np.ndarray, home: np.ndarray, vantage, radius: int, reach: int)
     yield np.flatnonzero(away > radius - reach), home & ~inside
 
 
-def route(tree, codes: np.ndarray, rows: np.ndarray, home: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def route(tree, codes: np.ndarray, rows: np.ndarray, home: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Every shard that rows go to, with the rows and whether they are at home there."""
     if not isinstance(tree, tuple):
         yield tree, rows, home
         return
-    vantage, radius, *children = tree
-    for child, (went, at_home) in zip(children, sides(codes, home, vantage, radius, reach), strict=True):
+    vantage, bits, radius, overlap, *children = tree
+    for child, (went, at_home) in zip(children, sides(codes & bits, home, vantage, radius, overlap), strict=True):
         if went.size:
-            yield from route(child, codes[went], rows[went], at_home[went], reach)
+            yield from route(child, codes[went], rows[went], at_home[went])
 
 
 def close_pairs(codes: np.ndarray, rows: np.ndarray, home: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,16 +148,19 @@ def fingerprint_components(codes: DataFrame, reach: int = 4) -> DataFrame:
     """
     spark = codes.sparkSession
     distinct = saved(codes.groupBy("code").agg(F.min("doc_id").alias("id")).filter("id is not null"), "codes")
-    levels = max(3, math.ceil(math.log2(max(1, distinct.count()) / SHARD_SIZE)))
     chosen = distinct.orderBy(F.xxhash64("code"), "code").limit(SAMPLE).select("code").toPandas()["code"]
-    tree = spark.sparkContext.broadcast(build_tree(chosen.to_numpy(np.int64).view(np.uint64), levels))
+    sample, numbers = chosen.to_numpy(np.int64).view(np.uint64), count()
+    enough = max(LEAST_SAMPLE, SHARD_SIZE * sample.size // max(1, distinct.count()))
+    trees = spark.sparkContext.broadcast([build_tree(sample, mask, reach, enough, numbers) for mask in parts(reach)])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch["code"].to_numpy(np.int64).view(np.uint64)
             start = np.arange(len(batch)), np.ones(len(batch), bool)
-            for shard, rows, home in route(tree.value, values, *start, reach):
-                yield batch.iloc[rows].assign(home=home, shard=shard)
+            for tree in trees.value if len(batch) else ():
+                shards, rows, home = zip(*route(tree, values, *start), strict=True)
+                went = batch.iloc[np.concatenate(rows)]
+                yield went.assign(home=np.concatenate(home), shard=np.repeat(shards, [len(r) for r in rows]))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")

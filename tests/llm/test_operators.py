@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pytest
@@ -63,20 +63,28 @@ def test_near_duplicates_equal_a_search_of_all_pairs(spark):
     assert kept.columns == frame(spark, []).columns
 
 
-def test_tree_search_finds_every_close_pair():
+@pytest.mark.parametrize("equal_bits", [0, 30])
+def test_tree_search_finds_every_close_pair(equal_bits):
     draw = np.random.default_rng(3)
-    codes = draw.integers(0, 2**63, 4000, dtype=np.uint64)
-    near = codes[:1000] ^ (np.uint64(1) << draw.integers(0, 64, 1000).astype(np.uint64))
+    codes = draw.integers(0, 2**64, 4000, dtype=np.uint64)
+    codes[:3000] &= ~np.uint64(2**equal_bits - 1)
+    near = codes[:1000].copy()
+    for _ in range(4):
+        near ^= np.uint64(1) << draw.integers(0, 64, 1000).astype(np.uint64)
     codes = np.unique(np.concatenate([codes, near]))
-    tree = simhash.build_tree(codes[::3], 4)
-    found, shards = set(), {}
-    for shard, rows, home in simhash.route(tree, codes, np.arange(len(codes)), np.ones(len(codes), bool), 4):
-        shards[shard] = rows
-        for a, b in simhash.close_pairs(codes[rows], rows, home, 4):
-            found |= {(min(x), max(x)) for x in zip(a.tolist(), b.tolist(), strict=True)}
+    sample, numbers = draw.permutation(codes)[:2000], count()
+    found, shards = set(), []
+    for mask in simhash.parts(4):
+        tree = simhash.build_tree(sample, mask, 4, 100, numbers)
+        for shard, rows, home in simhash.route(tree, codes, np.arange(len(codes)), np.ones(len(codes), bool)):
+            shards.append((shard, len(rows)))
+            for a, b in simhash.close_pairs(codes[rows], rows, home, 4):
+                found |= {(min(x), max(x)) for x in zip(a.tolist(), b.tolist(), strict=True)}
     expected = {(i, i + 1 + j) for i in range(len(codes)) for j in np.flatnonzero(simhash.distance(codes[i + 1 :], codes[i]) <= 4)}
     assert {(a, b) for a, b in found if a != b} == expected
-    assert len(shards) == 16
+    assert len(dict(shards)) == len(shards) > 100
+    if not equal_bits:
+        assert sum(rows for _, rows in shards) == 5 * len(codes)
 
 
 def removed_by_definition(texts, window):
