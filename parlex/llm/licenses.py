@@ -21,6 +21,12 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+#: A line, in lower case, that names a copyright holder or has the place for one.
+HOLDER_LINE = (
+    r"(?m)^[^\w\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+    r"|^[^\w\n]*copyright[ \t]*(?:\(c\)|[©<\[{])[^\n]*$"
+)
+
 #: Short licences and the usual notices that name a licence: SPDX identifier and text.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
@@ -85,7 +91,7 @@ def canonical(text: Column) -> Column:
     Lower case, without lines that name a copyright holder, with one space for
     each run of punctuation and white space, and with one of several spellings.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$|^[^\w\n]*copyright <[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), HOLDER_LINE, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for found, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(found), F.lit(kept))

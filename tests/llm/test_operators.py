@@ -207,6 +207,14 @@ def test_license_notices_and_whole_texts(spark):
     assert found == {(2, "MIT", False), (3, "ISC", True)}
 
 
+def test_whole_licenses_with_a_holder_filled_in(spark):
+    known = [(name, text) for name, text in licenses.KNOWN_TEXTS if "\n" in text]
+    texts = [re.sub("<(owner|copyright holders)>", "A. Name", text.replace("<year>", "2020")) for _, text in known]
+    texts.append(texts[0].replace("2020 ", ""))
+    found = {(r.doc_id, r.license_id, r.is_whole_text) for r in licenses.license_matches(frame(spark, texts)).collect()}
+    assert found == {(i, name, True) for i, (name, _) in enumerate([*known, known[0]])}
+
+
 def labelled(spark, texts, labels, column):
     rows = [(i, x) for i, x in enumerate(labels)] + [(5000, 1), (1, None)]
     return frame(spark, texts), spark.createDataFrame(rows, f"doc_id long, {column} int")
