@@ -210,9 +210,27 @@ def test_license_notices_and_whole_texts(spark):
 def test_whole_licenses_with_a_holder_filled_in(spark):
     known = [(name, text) for name, text in licenses.KNOWN_TEXTS if "\n" in text]
     texts = [re.sub("<(owner|copyright holders)>", "A. Name", text.replace("<year>", "2020")) for _, text in known]
-    texts.append(texts[0].replace("2020 ", ""))
-    found = {(r.doc_id, r.license_id, r.is_whole_text) for r in licenses.license_matches(frame(spark, texts)).collect()}
-    assert found == {(i, name, True) for i, (name, _) in enumerate([*known, known[0]])}
+    mit = [name for name, _ in known].index("MIT")
+    texts.append(texts[mit].replace("2020 ", ""))
+    found = {(r.doc_id, r.license_id) for r in licenses.license_matches(frame(spark, texts)).filter("is_whole_text").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate([*known, known[mit]])}
+
+
+def test_whole_licenses_in_their_usual_forms(spark):
+    known = {name: text for name, text in licenses.KNOWN_TEXTS if "\n" in text}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} < set(known)
+    bsd = known["BSD-3-Clause"].replace("the University", "A. Name Inc.").replace("THE REGENTS", "A. NAME INC.")
+    forms = [
+        ("MIT", "The MIT License (MIT)\n\n" + known["MIT"]),
+        ("MIT", " ".join(known["MIT"].split("\n\n", 1)[1].split())),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+        ("Apache-2.0", known["Apache-2.0"].split("APPENDIX")[0]),
+        ("Apache-2.0", re.sub(r"(?<=\S)\n(?=\s*\S)", " ", known["Apache-2.0"].split("END OF TERMS")[0])),
+        (None, known["MIT"] + "\nOnly on Sundays."),
+        (None, "MIT License"),
+    ]
+    found = {r.doc_id: r.license_id for r in licenses.license_matches(frame(spark, [text for _, text in forms])).filter("is_whole_text").collect()}
+    assert found == {i: name for i, (name, _) in enumerate(forms) if name}
 
 
 def labelled(spark, texts, labels, column):
