@@ -3,7 +3,8 @@
 Iterative quantisation rotates the principal components of a sample so that the
 signs of the rotated values lose as little as possible. The signs of a vector are
 its code. Each of several tables files the codes under a few of their bits, so two
-close vectors, whose codes differ in few bits, share a bucket of some table.
+close vectors, whose codes differ in few bits, share a bucket of some table. How
+many bits and tables that takes is measured on pairs just as close as asked for.
 Inside the buckets the original vectors decide by their cosine.
 """
 
@@ -20,8 +21,10 @@ from parlex.llm.common import saved
 from parlex.llm.components import Forest, connected_components
 
 SAMPLE = 10_000
-ROTATIONS = 2
+LEARNED_ROTATIONS = 2
 TABLE_BITS = 12
+MAX_TABLES = 32
+RECALL = 0.999
 BLOCK = 2_000
 GROUP_ROWS = 20_000
 
@@ -51,16 +54,51 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 50) -> tuple[np.
     return mean, directions @ rotation
 
 
-def table_keys(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+def pairs_at(sample: np.ndarray, similarity: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of unit vectors whose cosine is ``similarity``, and the kind of each.
+
+    Pairs of kind 0 differ in the direction of another vector of the sample, those of kind 1 in any.
+    """
+    draw = np.random.default_rng(seed)
+    a = sample[draw.integers(0, len(sample), SAMPLE)]
+    toward = draw.normal(size=a.shape)
+    toward[::2] = sample[draw.integers(0, len(sample), len(a[::2]))]
+    across = toward - (toward * a).sum(axis=1, keepdims=True) * a
+    length = np.linalg.norm(across, axis=1, keepdims=True)
+    apart = length[:, 0] > 1e-9
+    a, across, kind = a[apart], across[apart] / length[apart], np.arange(len(a))[apart] % 2
+    cosine = np.clip(similarity, -1, 1)
+    return a, cosine * a + np.sqrt(1 - cosine**2) * across, kind
+
+
+def learn_tables(sample: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of unit vectors and, for each table, the projection whose signs are its bucket.
+
+    Takes the most bits with which at most ``MAX_TABLES`` tables find the share
+    ``RECALL`` of each kind of pairs at the threshold, measured on vectors that
+    the rotations were not learned from. If no number of bits does, one table
+    without bits compares all vectors.
+    """
+    a, b, kind = pairs_at(sample[1::2] if len(sample) > 1 else sample, similarity)
+    dimensions, rotations = sample.shape[1], []
+    for width in range(min(TABLE_BITS, dimensions), 0, -2):
+        tables, found = [], np.zeros(len(a), bool)
+        while len(tables) < MAX_TABLES:
+            rotation, place = divmod(len(tables), dimensions // width)
+            if rotation == len(rotations):
+                rotations.append(learn_rotation(sample[::2], rotation, 50 if rotation < LEARNED_ROTATIONS else 0))
+            mean, projection = rotations[rotation]
+            tables.append(projection[:, place * width : (place + 1) * width])
+            found |= (((a - mean) @ tables[-1] > 0) == ((b - mean) @ tables[-1] > 0)).all(axis=1)
+            if min((found[kind == k].mean() for k in np.unique(kind)), default=0) >= RECALL:
+                return mean, np.stack(tables)
+    return sample.mean(axis=0), np.zeros((1, dimensions, 0))
+
+
+def table_keys(vectors: np.ndarray, mean: np.ndarray, tables: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each vector its bucket in every table; a bucket holds one label only."""
-    tables = []
-    for mean, projection in rotations:
-        code = (vectors - mean) @ projection > 0
-        width = min(TABLE_BITS, code.shape[1])
-        for start in range(0, code.shape[1] - width + 1, width):
-            bucket = code[:, start : start + width] @ (1 << np.arange(width))
-            tables.append((labels.astype(np.int64) << 24) + (len(tables) << TABLE_BITS) + bucket)
-    return np.stack(tables, axis=1)
+    buckets = ((vectors - mean) @ tables > 0) @ (1 << np.arange(tables.shape[2]))
+    return (labels.astype(np.int64) << 24)[:, None] + (np.arange(len(tables)) << TABLE_BITS) + buckets.T
 
 
 def linked_embeddings(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
@@ -73,7 +111,8 @@ def linked_embeddings(vectors: DataFrame, similarity: float = 0.98) -> DataFrame
     non-finite component) link with nothing, and only vectors of the same
     length can link. Identical rows count once.
 
-    Equal vectors are merged before the search. Buckets of any size are
+    Equal vectors are merged before the search. Of the pairs just at the
+    threshold, about one in a thousand may share no bucket. Buckets of any size are
     searched in blocks, which return a count and one edge per vector, not pairs.
     """
     spark = vectors.sparkSession
@@ -88,14 +127,14 @@ def linked_embeddings(vectors: DataFrame, similarity: float = 0.98) -> DataFrame
         same_size = merged.filter(F.size("embedding") == size)
         sample = same_size.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
         sample = unit(np.stack(sample).astype(np.float64))
-        learned[size] = [learn_rotation(sample, seed) for seed in range(ROTATIONS)]
-    rotations = spark.sparkContext.broadcast(learned)
+        learned[size] = learn_tables(sample, similarity)
+    tables = spark.sparkContext.broadcast(learned)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["embedding"].map(len)):
                 units = unit(np.stack(part["embedding"]).astype(np.float64))
-                yield part.assign(keys=list(table_keys(units, rotations.value[size], part["label"].to_numpy())))
+                yield part.assign(keys=list(table_keys(units, *tables.value[size], part["label"].to_numpy())))
 
     filed = saved(
         merged.mapInPandas(file, "label int, embedding array<float>, id long, copies long, keys array<long>"), "filed"

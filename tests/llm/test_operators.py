@@ -182,6 +182,22 @@ def test_linked_embeddings_equal_all_cosines(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(300, 306))
 
 
+@pytest.mark.parametrize(("dimensions", "mean"), [(2, 0), (8, 0), (16, 0), (32, 0), (64, 0), (64, 0.95)])
+def test_close_embeddings_share_a_bucket(dimensions, mean):
+    draw = np.random.default_rng(8)
+    centre = np.eye(dimensions)[0] * mean
+
+    def off_centre(n):
+        return embeddings.unit(centre + draw.normal(size=(n, dimensions)) * np.sqrt((1 - mean**2) / dimensions))
+
+    learned, a = embeddings.learn_tables(off_centre(5000), 0.98), off_centre(4000)
+    for noise in (0.05, 0.1, 0.15, 0.19):
+        b = embeddings.unit(a + draw.normal(size=a.shape) * noise / np.sqrt(dimensions))
+        close = (a * b).sum(axis=1) >= 0.98
+        keys = [embeddings.table_keys(x[close], *learned, np.zeros(close.sum())) for x in (a, b)]
+        assert (keys[0] == keys[1]).any(axis=1).mean() > 0.995
+
+
 def test_secrets_and_their_redaction(spark):
     # All credentials here are made up.
     key, letters = "AKIA" + "Q7" * 10, secrets.ENCODINGS[-2][1]
