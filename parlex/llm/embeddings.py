@@ -101,6 +101,26 @@ def table_keys(vectors: np.ndarray, mean: np.ndarray, tables: np.ndarray, labels
     return (labels.astype(np.int64) << 24)[:, None] + (np.arange(len(tables)) << TABLE_BITS) + buckets.T
 
 
+def in_cells(filed: DataFrame) -> DataFrame:
+    """The rows of every pair of blocks of a bucket, dealt to cells of about ``GROUP_ROWS`` rows.
+
+    A row is copied once for each block of its bucket, so the copies set the number of cells.
+    """
+    entries = filed.select(F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = saved(buckets.select("key", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "buckets")
+    copies = blocks.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = (
+        filed.select("*", F.posexplode("keys").alias("table", "key"))
+        .join(blocks.drop("n"), "key")
+        .select("*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"), other.alias("other"))
+    )
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    cell = F.pmod(F.xxhash64("key", low, high), F.lit(copies // GROUP_ROWS + 1))
+    return placed.withColumns({"low": low, "high": high, "cell": cell})
+
+
 def linked_embeddings(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for each distinct row of ``vectors(vec_id, embedding, label)``.
 
@@ -139,18 +159,7 @@ def linked_embeddings(vectors: DataFrame, similarity: float = 0.98) -> DataFrame
     filed = saved(
         merged.mapInPandas(file, "label int, embedding array<float>, id long, copies long, keys array<long>"), "filed"
     )
-    entries = filed.select("id", F.posexplode("keys").alias("table", "key"))
-    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = buckets.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (
-        filed.select("*", F.posexplode("keys").alias("table", "key"))
-        .join(blocks, "key")
-        .select("*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"), other.alias("other"))
-    )
-    groups = max(1, filed.count() // GROUP_ROWS * 4)
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    placed = placed.withColumns({"low": low, "high": high, "cell": F.pmod(F.xxhash64("key", low, high), F.lit(groups))})
+    placed = in_cells(filed)
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         found = []

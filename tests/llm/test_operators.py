@@ -198,6 +198,15 @@ def test_close_embeddings_share_a_bucket(dimensions, mean):
         assert (keys[0] == keys[1]).any(axis=1).mean() > 0.995
 
 
+def test_cells_stay_small_when_one_bucket_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 20)
+    monkeypatch.setattr(embeddings, "GROUP_ROWS", 200)
+    filed = spark.range(2000).selectExpr("id", "array(if(id < 1000, 0L, id), 5000 + id % 400) as keys")
+    cells = embeddings.in_cells(filed).groupBy("cell").count().collect()
+    assert sum(r["count"] for r in cells) == 1000 * 50 + 2000
+    assert max(r["count"] for r in cells) < 5 * 200
+
+
 def test_secrets_and_their_redaction(spark):
     # All credentials here are made up.
     key, letters = "AKIA" + "Q7" * 10, secrets.ENCODINGS[-2][1]
