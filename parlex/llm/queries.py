@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.llm import decontamination, embeddings, licenses, pieces, quality, secrets, simhash, substrings, toxicity
+from parlex.llm import decontamination, embeddings, licenses, packing, pieces, quality, secrets, simhash, substrings, toxicity, whitening
 from parlex.llm.common import is_held_out
 from parlex.sources.tables import read_table
 
@@ -80,3 +80,26 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
         secrets.listed(F.array_sort(F.concat("base", "added"))).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document, or each piece of a long one, lies in training sequences of 1024 tokens."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(documents, 1024)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 axes of most variance, one row for each axis."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = whitening.whitened(whitening.on_grid(vectors, "embedding"), "embedding", 16)
+    return found.select(
+        "vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("i", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get("explained", "i").alias("explained"),
+        "identity_error",
+    )
