@@ -113,3 +113,14 @@ def sitting_item(path: Column | str) -> Column:
         sitting_date(path).isNotNull(),
         F.regexp_extract(name, SITTING_NAME, 4).cast("int"),
     )
+
+
+def markup_tag(text: Column | str) -> Column:
+    """The tag that a line consists of, less a leading BOM and outer spaces and tabs; null for other lines."""
+    bare = F.regexp_replace(_col(text), "^\ufeff?[ \t]*|[ \t]+$", "")
+    return F.when(bare.startswith("<") & bare.endswith(">"), bare)
+
+
+def clean_name(name: Column | str) -> Column:
+    """A name without outer white space and with one space between its parts; case is kept."""
+    return F.trim(F.regexp_replace(_col(name), r"\s+", " "))

@@ -73,7 +73,7 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, similarity``: the exact Jaccard index of each pair's sets."""
+    """``a, b, shared, similarity``: the number of items in both sets of a pair, and the exact Jaccard index."""
     sizes = sets.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
     inter = (
         pairs.join(sets.select(F.col("file").alias("a"), "item"), "a")
@@ -84,12 +84,12 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sa = sizes.select(F.col("file").alias("a"), F.col("size").alias("na"))
     sb = sizes.select(F.col("file").alias("b"), F.col("size").alias("nb"))
     return inter.join(sa, "a").join(sb, "b").select(
-        "a", "b", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity")
+        "a", "b", "shared", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity")
     )
 
 
 def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs ``a < b`` of files with Jaccard at least ``threshold`` and their exact index.
+    """All pairs ``a < b`` with Jaccard at least ``threshold``: ``shared`` items and the exact index.
 
     Exact copies are linked to each other with similarity 1; those pairs are
     part of the result, so their number is the size of the output.
@@ -98,16 +98,16 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     verified = exact_jaccard(candidate_pairs(reps, threshold), reps).filter(F.col("similarity") >= threshold)
     ma = members.select(F.col("rep").alias("a"), F.col("file").alias("fa"))
     mb = members.select(F.col("rep").alias("b"), F.col("file").alias("fb"))
-    across = verified.join(ma, "a").join(mb, "b").select("fa", "fb", "similarity")
+    across = verified.join(ma, "a").join(mb, "b").select("fa", "fb", "shared", "similarity")
     copies = (
         members.alias("x")
         .join(members.alias("y"), F.col("x.rep") == F.col("y.rep"))
         .filter(F.col("x.file") != F.col("y.file"))
-        .select(F.col("x.file").alias("fa"), F.col("y.file").alias("fb"), F.lit(1.0).alias("similarity"))
+        .select(F.col("x.file").alias("fa"), F.col("y.file").alias("fb"), F.col("x.size").alias("shared"), F.lit(1.0).alias("similarity"))
     )
     allp = across.union(copies)
     return allp.select(
-        F.least("fa", "fb").alias("a"), F.greatest("fa", "fb").alias("b"), "similarity"
+        F.least("fa", "fb").alias("a"), F.greatest("fa", "fb").alias("b"), "shared", "similarity"
     ).distinct()
 
 

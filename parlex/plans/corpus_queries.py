@@ -898,3 +898,28 @@ BIGRAM_COUNTS_BY_LANGUAGE_SQL = _sql(rf"""
 )
 SELECT lang, first, second, count(*)::BIGINT AS n FROM pairs GROUP BY 1, 2, 3
 """)
+
+
+def collocations_by_language(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
+    """Pointwise mutual information of adjacent pairs, counted within each language folder.
+
+    Files outside a language folder have a null ``lang``, which is a language of its own.
+    """
+    pairs = materialize(bigram_counts_by_language(spark, folder).withColumn("lang", F.coalesce("lang", F.lit(""))))
+    firsts = pairs.groupBy("lang", "first").agg(F.sum("n").alias("n_a"))
+    seconds = pairs.groupBy("lang", "second").agg(F.sum("n").alias("n_b"))
+    totals = pairs.groupBy("lang").agg(F.sum("n").alias("p_total"))
+    kept = pairs.filter(F.col("n") >= min_count)
+    joined = kept.join(firsts, ["lang", "first"]).join(seconds, ["lang", "second"]).join(totals, "lang")
+    lang = F.when(F.col("lang") != "", F.col("lang")).alias("lang")
+    return joined.select(lang, "first", "second", F.col("n").alias("n_ab"), pmi("n", "p_total", "n_a", "n_b").alias("pmi"))
+
+
+COLLOCATIONS_BY_LANGUAGE_SQL = f"""
+WITH pc AS ({BIGRAM_COUNTS_BY_LANGUAGE_SQL})
+, m AS (
+  SELECT *, sum(n) OVER (PARTITION BY lang, first) AS n_a, sum(n) OVER (PARTITION BY lang, second) AS n_b,
+         sum(n) OVER (PARTITION BY lang) AS p FROM pc
+)
+SELECT lang, first, second, n AS n_ab, ln(n * p / (n_a * n_b)) AS pmi FROM m WHERE n >= 5
+"""

@@ -16,6 +16,7 @@ from parlex.functions import text as T
 from parlex.functions.wordlists import PRONOUNS, STOPWORDS
 from parlex.operators import counts as C
 from parlex.operators import windows as W
+from parlex.operators.similarity import similar_pairs
 from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources import versioned
 from parlex.sources.tables import current_speeches as _current
@@ -446,3 +447,138 @@ SELECT va.g AS group_a, vb.g AS group_b, coalesce(sh.shared, 0)::BIGINT AS share
        coalesce(sh.shared, 0) / (va.v + vb.v - coalesce(sh.shared, 0)) AS jaccard
 FROM v va JOIN v vb ON va.g < vb.g LEFT JOIN sh ON sh.ga = va.g AND sh.gb = vb.g
 """)
+
+
+# ---------------------------------------------------------------------------
+# Comparisons: versions of a speech, political groups, speakers
+
+
+def speech_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each correction of a speech added and removed against the version before it.
+
+    Only speeches with several versions are read for their words. Each version's word counts
+    stand for its own state and for the one that the next version starts from, so both
+    meet in one aggregate, and the order of words does not matter.
+    """
+    deliveries = read_table(spark, folder, "speeches").select("speech_id", "received_at", "text")
+    of_speech = Window.partitionBy("speech_id")
+    versions = (
+        deliveries.select("speech_id", "received_at")
+        .distinct()
+        .withColumn("version", F.row_number().over(of_speech.orderBy("received_at")))
+        .withColumn("versions", F.count(F.lit(1)).over(of_speech))
+        .filter("versions > 1")
+    )
+    texts = deliveries.join(versions, ["speech_id", "received_at"]).select("speech_id", "version", "text").distinct()
+    counts = texts.select("speech_id", "version", F.explode(T.words("text")).alias("word"))
+    counts = counts.groupBy("speech_id", "version", "word").agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("version").alias("version"), zero.alias("before"), F.col("n").alias("after")),
+        F.struct((F.col("version") + 1).alias("version"), F.col("n").alias("before"), zero.alias("after")),
+    )
+    per_word = (
+        counts.select("speech_id", "word", F.explode(sides).alias("s"))
+        .groupBy("speech_id", "s.version", "word")
+        .agg(F.sum("s.before").alias("before"), F.sum("s.after").alias("after"))
+    )
+    changes = per_word.groupBy("speech_id", "version").agg(
+        F.sum("before").alias("words_before"),
+        F.sum("after").alias("words_after"),
+        F.sum(F.greatest(F.col("after") - F.col("before"), zero)).alias("added"),
+        F.sum(F.greatest(F.col("before") - F.col("after"), zero)).alias("removed"),
+    )
+    numbers = [F.coalesce(c, zero).alias(c) for c in ("words_before", "words_after", "added", "removed")]
+    later = versions.filter("version > 1").join(changes, ["speech_id", "version"], "left")
+    return later.select("speech_id", "version", "received_at", *numbers)
+
+
+SPEECH_REVISION_CHANGES_SQL = r"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY speech_id ORDER BY received_at) AS version
+  FROM (SELECT DISTINCT speech_id, received_at, text FROM speeches)
+), w AS (
+  SELECT speech_id, version,
+         unnest(regexp_extract_all(lower(regexp_replace(coalesce(text, ''), '[^A-Za-z0-9 \t\n\r\f]', '', 'g')), '[a-z0-9]+')) AS word
+  FROM v
+), c AS (SELECT speech_id, version, word, count(*) AS n FROM w GROUP BY ALL
+), d AS (
+  SELECT speech_id, version, coalesce(a.n, 0) AS after, coalesce(b.n, 0) AS before
+  FROM c a FULL JOIN (SELECT speech_id, version + 1 AS version, word, n FROM c) b USING (speech_id, version, word)
+), s AS (
+  SELECT speech_id, version, sum(before) AS words_before, sum(after) AS words_after,
+         sum(greatest(after - before, 0)) AS added, sum(greatest(before - after, 0)) AS removed
+  FROM d GROUP BY ALL
+)
+SELECT speech_id, version::INTEGER AS version, received_at, coalesce(words_before, 0)::BIGINT AS words_before,
+       coalesce(words_after, 0)::BIGINT AS words_after, coalesce(added, 0)::BIGINT AS added, coalesce(removed, 0)::BIGINT AS removed
+FROM v LEFT JOIN s USING (speech_id, version) WHERE version > 1
+"""
+
+
+def distinctive_words_by_political_group(spark: SparkSession, folder: str, least: float = 10.83) -> DataFrame:
+    """Words that a political group uses significantly more than all others together, by log-likelihood.
+
+    ``least`` is the smallest ``g2`` that counts; 10.83 is passed by chance once in a thousand
+    words. Speakers without a group, or missing from the registry, form a group of their own.
+    """
+    counts = materialize(word_counts_by_political_group(spark, folder))
+    groups = counts.groupBy(F.col("political_group").alias("g")).agg(F.sum("n").alias("c"))
+    words = counts.groupBy("word").agg(F.sum("n").alias("everywhere"))
+    # One row, so its size does not depend on the data.
+    total = counts.agg(F.sum("n").alias("total"))
+    joined = counts.join(words, "word").join(groups, F.col("political_group").eqNullSafe(F.col("g"))).crossJoin(F.broadcast(total))
+    a, c = F.col("n"), F.col("c")
+    b, d = F.col("everywhere") - a, F.col("total") - c
+    share = F.col("everywhere") / F.col("total")
+    others = F.when(b > 0, b * F.log(b / (d * share))).otherwise(0.0)
+    found = joined.filter((d > 0) & (a / c > b / d)).select(
+        "political_group", "word", "n", b.alias("n_others"), (2 * (a * F.log(a / (c * share)) + others)).alias("g2")
+    )
+    return found.filter(F.col("g2") >= least)
+
+
+DISTINCTIVE_WORDS_BY_POLITICAL_GROUP_SQL = _sql("""
+, n AS (
+  SELECT trim(sp.political_group) AS political_group, sw.word, count(*) AS a
+  FROM sw LEFT JOIN speakers sp USING (speaker_id) GROUP BY 1, 2
+), m AS (
+  SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY political_group) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY political_group) AS d FROM n
+), g AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d))) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS g2
+  FROM m WHERE d > 0 AND a / c > b / d
+)
+SELECT political_group, word, a::BIGINT AS n, b::BIGINT AS n_others, g2 FROM g WHERE g2 >= 10.83
+""")
+
+
+def speaker_similarity(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of speaker keys whose speeches use nearly the same words, so that they may be one person."""
+    columns = ["speech_id", "speaker_id", "received_at", "text"]
+    speeches = read_table(spark, folder, "speeches").select(columns)
+    speeches = current_versions(speeches.union(read_table(spark, folder, "archived_speeches").select(columns)))
+    vocabularies = speeches.select(F.col("speaker_id").alias("file"), F.explode(T.words("text")).alias("item")).distinct()
+    pairs = similar_pairs(materialize(vocabularies), threshold)
+    return pairs.select(F.col("a").alias("speaker_a"), F.col("b").alias("speaker_b"), "shared", "similarity")
+
+
+SPEAKER_SIMILARITY_SQL = r"""
+WITH cur AS (
+  SELECT speaker_id, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY speech_id ORDER BY received_at DESC, text DESC NULLS LAST) AS rn
+    FROM (SELECT speech_id, speaker_id, received_at, text FROM speeches
+          UNION ALL SELECT speech_id, speaker_id, received_at, text FROM archived_speeches)
+  ) WHERE rn = 1
+), v AS (
+  SELECT DISTINCT speaker_id,
+         unnest(regexp_extract_all(lower(regexp_replace(text, '[^A-Za-z0-9 \t\n\r\f]', '', 'g')), '[a-z0-9]+')) AS word
+  FROM cur WHERE text IS NOT NULL
+), s AS (SELECT speaker_id, count(*) AS n FROM v GROUP BY 1
+), p AS (
+  SELECT a.speaker_id AS speaker_a, b.speaker_id AS speaker_b, count(*) AS shared
+  FROM v a JOIN v b ON a.word = b.word AND a.speaker_id < b.speaker_id GROUP BY 1, 2
+)
+SELECT speaker_a, speaker_b, shared::BIGINT AS shared, shared / (x.n + y.n - shared) AS similarity
+FROM p JOIN s x ON x.speaker_id = speaker_a JOIN s y ON y.speaker_id = speaker_b WHERE shared / (x.n + y.n - shared) >= 0.8
+"""

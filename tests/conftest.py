@@ -9,7 +9,7 @@ import pytest
 
 from parlex.session import build_session
 
-TABLES = ["corpus_lines", "corpus_files", "speeches", "speakers", "term_groups"]
+TABLES = ["corpus_lines", "corpus_files", "speeches", "archived_speeches", "speakers", "term_groups"]
 
 
 def data_dir() -> str:

@@ -9,10 +9,18 @@ from __future__ import annotations
 
 import pytest
 
-from parlex.plans import corpus_queries, dedupe_queries, file_queries, graph_queries, speech_queries
+from parlex.plans import (
+    corpus_queries,
+    dedupe_queries,
+    file_queries,
+    graph_queries,
+    speech_queries,
+    term_group_queries,
+    transcript_queries,
+)
 from tests.conftest import duck, norm_rows
 
-MODULES = [corpus_queries, speech_queries, file_queries, dedupe_queries, graph_queries]
+MODULES = [corpus_queries, speech_queries, file_queries, dedupe_queries, graph_queries, term_group_queries, transcript_queries]
 
 
 def _pairs():
