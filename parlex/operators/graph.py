@@ -118,36 +118,43 @@ def _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter):
     raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more rounds or a larger tolerance")
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components of an undirected graph by minimum-label propagation.
-
-    ``edges``: ``a, b`` (string vertices). Returns ``node, component`` where the
-    component is the smallest vertex of its component. Each round every vertex
-    takes the smallest label among itself and its neighbours, until no label
-    changes (a fixed point).
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph.
+
+    ``edges``: ``a, b`` (vertices that can be ordered). Returns ``node, component`` where the
+    component is the smallest vertex of its component. Every round ties each
+    vertex to the smallest one it knows of, first over its larger neighbours and then over
+    its smaller ones, until only stars are left. The number of rounds grows with the
+    logarithm of the longest path, and the number of links never grows.
     """
     checkpoint_root(spark)
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both.repartition("a"))
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
+    edges = materialize(edges.select("a", "b"))
+    start = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     with _FixedPlans(spark):
-        labels = _label_rounds(both, labels, max_iter)
-    return labels.select("node", F.col("label").alias("component"))
-
-
-def _label_rounds(both, labels, max_iter):
-    for _ in range(max_iter):
-        proposals = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
-            F.col("a").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        obs = Observation(f"components-{id(labels)}")
-        new = materialize(
-            labels.join(proposals, "node", "left")
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old"))
-            .observe(obs, F.count_if(F.col("label") != F.col("old")).alias("changed"))
-        )
-        changed = obs.get["changed"]
-        labels = new.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still change after {max_iter} rounds; allow more rounds")
+        stars = _tied_links(start)
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    found = nodes.join(stars, F.col("node") == F.col("a"), "left")
+    return found.select("node", F.coalesce("b", "node").alias("component"))
+
+
+def _tied_links(links: DataFrame) -> DataFrame:
+    """Links ``a > b`` replaced by stars: each vertex ``a`` has one link, to the smallest vertex of its component."""
+    links, state = _settled(links)
+    while True:
+        both = links.union(links.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        larger = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b"))
+        larger = materialize(larger.distinct())
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links, after = _settled(smaller.union(lowest))
+        if after == state:
+            return links
+        state = after
+
+
+def _settled(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The distinct links, written once, and a fingerprint of them that is observed meanwhile."""
+    seen = Observation()
+    sums = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"), F.bit_xor(F.xxhash64("b", "a")).alias("y")]
+    return materialize(links.distinct().observe(seen, *sums)), seen.get

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,9 @@ def with_line_numbers(spark: SparkSession, df: DataFrame, *order: str, name: str
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     sizes = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    starts, running = [], 0
-    for pid, count in sizes:
-        starts += [F.lit(pid), F.lit(running)]
-        running += count
-    if not starts:
-        return tagged.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("bigint"))
-    offset = F.create_map(*starts)[F.col("_pid")]
+    before = [0, *accumulate(count for _, count in sizes)]
+    starts = spark.createDataFrame([(pid, start) for (pid, _), start in zip(sizes, before)], "_pid int, _start bigint")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return tagged.withColumn(name, (offset + local + 1).cast("bigint")).drop("_pid", "_mid")
+    # One row for each partition, however many rows those hold.
+    numbered = tagged.join(F.broadcast(starts), "_pid").withColumn(name, F.col("_start") + local + 1)
+    return numbered.drop("_pid", "_mid", "_start")

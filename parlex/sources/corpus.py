@@ -44,4 +44,6 @@ def read_corpus(spark: SparkSession, path: str | list[str], recursive: bool = Fa
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(path)
-    return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
+    # The reader gives paths as URIs; a plus sign stands for itself there.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("file"), F.col("value").alias("text"))

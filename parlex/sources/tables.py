@@ -17,16 +17,56 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+#: From this size on, a table's text is not shuffled to find repeated lines: reading it twice
+#: needs no disk, while a shuffle needs as much as the text itself. Smaller tables are faster with one pass.
+LARGE_TABLE = 10 << 30
+#: The longest filter for repeated lines: 2^20 numbers of 64 bits, 8 MB.
+MOST_NUMBERS = 1 << 20
+
+
+def _bytes_to_read(df: DataFrame) -> int:
+    """The planner's estimate of a table's size; 0 where it has none."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < 1 << 60 else 0
+
+
+def _may_be_repeated(lines: DataFrame, numbers: int) -> Column:
+    """True for every line whose ``(file, offset)`` occurs again, and for few others.
+
+    Only 64-bit hashes are shuffled to find repeated keys. Each sets a bit in a filter of
+    ``numbers`` times 64 bits, which is a scalar subquery. If many keys are repeated, more lines
+    are suspected in vain; none is missed.
+    """
+
+    def at(key: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(key, 6), F.lit(numbers)).cast("int"), F.pmod(key, F.lit(64)).cast("int")
+
+    key = F.xxhash64("file", "offset")
+    repeated = lines.select(key.alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    place, bit = at(F.col("key"))
+    ones = repeated.select(place.alias("place"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+    every = lines.sparkSession.range(numbers).select(F.col("id").cast("int").alias("place"), F.lit(0).cast("bigint").alias("bits"))
+    words = ones.union(every).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    held = words.agg(F.array_sort(F.collect_list(F.struct("place", "bits"))).alias("all")).select("all.bits").scalar()
+    place, bit = at(key)
+    return F.getbit(F.get(held, place), bit) == 1
+
+
+def clean_lines(lines: DataFrame, large: int = LARGE_TABLE) -> DataFrame:
     """One row per distinct line of the readable files.
 
     Lines of files whose base name starts with ``_`` or ``.`` are dropped
-    (readers never open them); the filter runs before the shuffle. Rows with
-    equal ``(file, offset)`` are copies, so a distinct over the three columns
-    equals a distinct over the key and stays a hash aggregate (string keys)
-    with map-side de-duplication before the exchange.
+    (readers never open them). Rows with equal ``(file, offset)`` are copies, so a
+    distinct over the three columns equals one over the key. In tables of ``large``
+    bytes or more, a filter first finds the few lines that may have a copy, and
+    only their text is shuffled.
     """
-    return lines.select("file", "offset", "text").filter(~is_hidden("file")).distinct()
+    lines = lines.select("file", "offset", "text").filter(~is_hidden("file"))
+    size = _bytes_to_read(lines)
+    if size < large:
+        return lines.distinct()
+    suspect = _may_be_repeated(lines, min(max(size >> 12, 1 << 10), MOST_NUMBERS))
+    return lines.filter(~suspect).union(lines.filter(suspect).distinct())
 
 
 def readable_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p, _ = _fs(spark, path)

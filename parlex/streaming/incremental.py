@@ -24,13 +24,11 @@ from parlex.sources.tables import clean_lines, read_table
 STATE_SCHEMA = "kind string, key string, n bigint"
 
 
-def file_order(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file, seq``: every file with lines, numbered by listing ``modified`` then path.
+def file_order(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """``file, seq``: the given files, numbered from 1 by listing ``modified``, then path.
 
     Files missing from the listing come after all listed ones, by path.
     """
-    spark = lines.sparkSession
-    files = lines.select("file").distinct()
     listed = listing.groupBy(F.col("path").alias("file")).agg(F.max("modified").alias("modified"))
     stamp = F.date_format("modified", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     keyed = files.join(listed, "file", "left").select(
@@ -39,36 +37,35 @@ def file_order(listing: DataFrame, lines: DataFrame) -> DataFrame:
             "|", F.when(F.col("modified").isNull(), "1").otherwise("0"), F.coalesce(stamp, F.lit("")), "file"
         ).alias("order_key"),
     )
-    return with_line_numbers(spark, keyed, "order_key", name="seq").select("file", "seq")
+    return with_line_numbers(files.sparkSession, keyed, "order_key", name="seq").select("file", "seq")
 
 
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STATE_SCHEMA)
+def _state(spark: SparkSession, state_root: str) -> DataFrame:
+    state = versioned.read_latest(spark, state_root)
+    return spark.createDataFrame([], STATE_SCHEMA) if state is None else state
 
 
-def run_batch(spark: SparkSession, lines: DataFrame, order: DataFrame, state_root: str, batch_files: int) -> bool:
-    """Count the next ``batch_files`` unprocessed files and commit; False when nothing is left."""
-    state = versioned.read_latest(spark, state_root)
-    if state is None:
-        state = _empty_state(spark)
-    done = state.filter(F.col("kind") == "file").select(F.col("key").alias("file"))
-    pending = order.join(done, "file", "left_anti")
-    nxt = materialize(pending.orderBy("seq").limit(batch_files).select("file"))
-    if nxt.limit(1).count() == 0:
-        return False
-    batch_lines = lines.join(F.broadcast(nxt), "file")
-    delta = C.word_counts(K.words(clean_lines(batch_lines)))
+def land_batches(lines: DataFrame, batches: DataFrame, path: str) -> None:
+    """Write each line once to a new folder, in one part for each ``batch`` of ``batches`` (``file, batch``).
+
+    However many batches follow, the line table is not read for its text again.
+    """
+    clean_lines(lines.join(batches, "file", "left_semi")).join(batches, "file").hint("rebalance", "batch").write.partitionBy(
+        "batch"
+    ).parquet(path)
+
+
+def run_batch(spark: SparkSession, lines: DataFrame, files: DataFrame, state_root: str) -> None:
+    """Add the words of ``lines`` to the totals and ``files`` to the files done, and commit both together."""
+    state = _state(spark, state_root)
     old = state.filter(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("n").alias("old"))
-    totals = old.join(delta, "word", "full").select(
+    totals = old.join(C.word_counts(K.words(lines)), "word", "full").select(
         F.lit("word").alias("kind"),
         F.col("word").alias("key"),
         (F.coalesce("old", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("bigint").alias("n"),
     )
-    files = state.filter(F.col("kind") == "file").unionByName(
-        nxt.select(F.lit("file").alias("kind"), F.col("file").alias("key"), F.lit(None).cast("bigint").alias("n"))
-    )
-    versioned.write_next(totals.unionByName(files), spark, state_root)
-    return True
+    done = files.select(F.lit("file").alias("kind"), F.col("file").alias("key"), F.lit(None).cast("bigint").alias("n"))
+    versioned.write_next(totals.union(state.filter(F.col("kind") == "file")).union(done), spark, state_root)
 
 
 def incremental_word_counts_job(
@@ -82,25 +79,32 @@ def incremental_word_counts_job(
     """Process pending files batch by batch (at most ``max_batches``) and return the totals.
 
     ``lines``: ``file, offset, text`` (repeats allowed); ``listing``: ``path,
-    modified``. Calling it again with the same ``state_root`` resumes.
-    Each batch holds ``batch_files`` files, which bounds what is broadcast.
+    modified``. Calling it again with the same ``state_root`` resumes with the
+    files that are not counted yet. The lines of these are first written apart by
+    batch, so each batch reads only its own.
     """
     checkpoint_root(spark)
-    readable = lines.filter(~is_hidden("file"))
-    order = materialize(file_order(listing, readable))
-    done = 0
-    while max_batches is None or done < max_batches:
-        if not run_batch(spark, readable, order, state_root, batch_files):
-            break
-        done += 1
+    done = _state(spark, state_root).filter(F.col("kind") == "file").select(F.col("key").alias("file"))
+    pending = lines.select("file").filter(~is_hidden("file")).distinct().join(done, "file", "left_anti")
+    batch = F.floor((F.col("seq") - 1) / batch_files).cast("int").alias("batch")
+    batches = file_order(listing, pending).select("file", batch)
+    if max_batches is not None:
+        batches = batches.filter(F.col("batch") < max_batches)
+    batches = materialize(batches)
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is not None:
+        landing = work_path(spark, "landed-lines")
+        land_batches(lines, batches, landing)
+        for number in range(last + 1):
+            landed = spark.read.parquet(f"{landing}/batch={number}")
+            run_batch(spark, landed, batches.filter(F.col("batch") == number), state_root)
+        versioned.remove(spark, landing)
     return running_totals(spark, state_root)
 
 
 def running_totals(spark: SparkSession, state_root: str) -> DataFrame:
     """``word, n`` from the last committed state."""
-    state = versioned.read_latest(spark, state_root)
-    if state is None:
-        state = _empty_state(spark)
+    state = _state(spark, state_root)
     return state.filter((F.col("kind") == "word") & (F.col("n") > 0)).select(F.col("key").alias("word"), "n")
 
 

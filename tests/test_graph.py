@@ -56,3 +56,9 @@ def test_components_match_union_find(spark):
         for r in connected_components(spark, spark.createDataFrame(pairs, "a string, b string")).collect()
     }
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(2000).selectExpr("lpad(id, 5, '0') AS a", "lpad(id + 1, 5, '0') AS b")
+    found = connected_components(spark, chain)
+    assert [(r.component, r["count"]) for r in found.groupBy("component").count().collect()] == [("00000", 2001)]

@@ -13,6 +13,7 @@ from parlex.plans.corpus_queries import pmi
 from parlex.session import session_settings
 from parlex.sources import versioned
 from parlex.sources.corpus import NestedInputError, read_corpus
+from parlex.sources.tables import clean_lines, read_table
 
 
 def test_every_word_and_every_file_reaches_the_vectors(spark):
@@ -67,3 +68,20 @@ def test_failing_speeches_are_written_apart(spark, odd, tmp_path):
     bad = outcome.filter("reason is not null").count()
     assert 0 < bad == spark.read.parquet(f"file:{tmp_path}/bad").count()
     assert spark.read.parquet(f"file:{tmp_path}/good").count() == outcome.count() - bad
+
+
+def test_only_lines_that_may_be_repeated_are_shuffled(spark, odd):
+    lines = read_table(spark, odd, "corpus_lines")
+    filtered = clean_lines(lines, large=0)
+    columns = ["file", "offset", "text"]
+    assert sorted(map(tuple, filtered.select(columns).collect())) == sorted(map(tuple, clean_lines(lines).select(columns).collect()))
+    once, repeated = filtered._jdf.queryExecution().optimizedPlan().children().mkString("\n---\n").split("\n---\n")
+    assert "Aggregate [file" not in once and "Aggregate [file" in repeated
+    assert lines.groupBy("file", "offset").count().filter("count > 1").count() > 0
+
+
+def test_files_keep_their_names(spark, tmp_path):
+    for name in ("b c%1.txt", "a+b.txt", "é ü.txt", "%20.txt"):
+        (tmp_path / name).write_text("one\ntwo\n")
+    found = read_corpus(spark, f"file:{tmp_path}").groupBy("file").count().collect()
+    assert {(r.file.rsplit("/", 1)[1], r["count"]) for r in found} == {("b c%1.txt", 2), ("a+b.txt", 2), ("é ü.txt", 2), ("%20.txt", 2)}
