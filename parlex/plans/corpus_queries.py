@@ -1,7 +1,8 @@
 """Word statistics over the corpus line table.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the corpus
-tables as Parquet, and returns a lazy DataFrame. All of them start from the
+tables as Parquet, and returns a DataFrame. Most are lazy; the summaries and the frequency
+table are first written as text to a new folder below ``spark.checkpoint.dir``. All of them start from the
 same cleaned corpus (distinct lines of readable files, see
 :func:`parlex.sources.tables.clean_lines`).
 
@@ -22,7 +23,7 @@ from parlex.operators import counts as C
 from parlex.operators import tokens as K
 from parlex.operators import windows as W
 from parlex.session import checkpoint_root, materialize, work_path
-from parlex.sources.sinks import write_counts
+from parlex.sources.sinks import read_tab_lines, write_counts, write_ranked, written_summary
 from parlex.sources.tables import corpus_lines, once_per_line, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
@@ -66,7 +67,8 @@ def _with_lang(df: DataFrame) -> DataFrame:
 def raw_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw tokens, with case and punctuation kept (repeated lines add no tokens)."""
     toks = K.tokens(readable_lines(spark, folder))
-    return toks.select("token").distinct().agg(F.count(F.lit(1)).alias("unique_tokens"))
+    found = toks.select("token").distinct().agg(F.count(F.lit(1)).alias("unique_tokens"))
+    return written_summary(found, work_path(spark, "raw-vocabulary-size"))
 
 
 RAW_VOCABULARY_SIZE_SQL = _sql(r"""
@@ -78,7 +80,8 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS token FROM lin
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct normalized words (repeated lines add no words, so they are not removed first)."""
     words = K.words(readable_lines(spark, folder))
-    return words.select("word").distinct().agg(F.count(F.lit(1)).alias("unique_words"))
+    found = words.select("word").distinct().agg(F.count(F.lit(1)).alias("unique_words"))
+    return written_summary(found, work_path(spark, "vocabulary-size"))
 
 
 VOCABULARY_SIZE_SQL = _sql("SELECT count(*)::BIGINT AS unique_words FROM counts")
@@ -86,7 +89,7 @@ VOCABULARY_SIZE_SQL = _sql("SELECT count(*)::BIGINT AS unique_words FROM counts"
 
 def rare_word_count(spark: SparkSession, folder: str, below: int = 4) -> DataFrame:
     """Distinct words occurring fewer than ``below`` times."""
-    return C.rare_word_count(_counts(spark, folder), below)
+    return written_summary(C.rare_word_count(_counts(spark, folder), below), work_path(spark, "rare-word-count"))
 
 
 RARE_WORD_COUNT_SQL = _sql("SELECT count(*)::BIGINT AS rare_words FROM counts WHERE n < 4")
@@ -101,8 +104,10 @@ RARE_WORDS_SQL = _sql("SELECT word, n::BIGINT AS n FROM counts WHERE n < 4")
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequency of every word."""
-    return _counts(spark, folder)
+    """Frequency of every word, written as sorted text and read back."""
+    path = work_path(spark, "word-counts")
+    write_counts(_counts(spark, folder), path)
+    return read_tab_lines(spark, path, "word", "n")
 
 
 WORD_COUNTS_SQL = _sql("SELECT word, n::BIGINT AS n FROM counts")
@@ -170,7 +175,8 @@ def single_file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     pairs = K.words(readable_lines(spark, folder), keep=["file"]).select("word", "file").distinct()
     per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("units"))
-    return per_word.agg(F.count_if(F.col("units") == 1).cast("bigint").alias("single_file_words"))
+    found = per_word.agg(F.count_if(F.col("units") == 1).cast("bigint").alias("single_file_words"))
+    return written_summary(found, work_path(spark, "single-file-word-count"))
 
 
 SINGLE_FILE_WORD_COUNT_SQL = _sql("""
@@ -204,7 +210,7 @@ SELECT word, count(DISTINCT file)::BIGINT AS files, count(*)::BIGINT AS n FROM w
 
 def stopword_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct and total words before and after stop-word removal."""
-    return C.stopword_summary(_counts(spark, folder))
+    return written_summary(C.stopword_summary(_counts(spark, folder)), work_path(spark, "stopword-summary"))
 
 
 STOPWORD_SUMMARY_SQL = _sql(f"""
@@ -373,7 +379,7 @@ WHERE pc.n >= 5
 
 def word_counts_job_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the frequency table as text and return the totals that were counted while writing."""
-    totals = write_counts(word_counts(spark, folder), work_path(spark, "word-counts"))
+    totals = write_counts(_counts(spark, folder), work_path(spark, "word-counts"))
     return spark.createDataFrame([totals], ", ".join(f"{name} bigint" for name in totals))
 
 
@@ -440,7 +446,9 @@ def top_following_words(spark: SparkSession, folder: str, keyword: str = "war",
     """The ``k`` most frequent words in the windows after ``keyword``."""
     emitted = W.following_word_array(T.normalize_line("text"), keyword, window).alias("w")
     hits = once_per_line(readable_lines(spark, folder), emitted)
-    return C.top_k(C.word_counts(hits.select(F.explode("w").alias("word"))), k)
+    path = work_path(spark, "top-following-words")
+    write_ranked(C.top_k(C.word_counts(hits.select(F.explode("w").alias("word"))), k), path)
+    return read_tab_lines(spark, path, "word", "n")
 
 
 def top_following_words_sql(keyword: str = "war") -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parlex.functions.wordlists import PRONOUNS
@@ -68,3 +68,16 @@ def write_ranked(counts: DataFrame, path: str) -> None:
     """Write ``word<TAB>n`` lines in rank order (largest n first, ties by word)."""
     ordered = counts.orderBy(F.col("n").desc(), F.col("word").asc())
     write_tab_lines(ordered.coalesce(1), path, "word", "n")
+
+
+def read_tab_lines(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The lines that ``write_tab_lines`` wrote, with whole numbers as values."""
+    parts = F.split("value", "\t")
+    return spark.read.text(path).select(parts[0].alias(key), parts[1].cast("bigint").alias(value))
+
+
+def written_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Write a one-row summary to a new folder and return it as it stands there."""
+    write_summary(summary, path)
+    lines = read_tab_lines(summary.sparkSession, path, "label", "n")
+    return lines.agg(*(F.max(F.when(F.col("label") == c, F.col("n"))).alias(c) for c in summary.columns))

@@ -14,13 +14,15 @@ from parlex.plans import (
     dedupe_queries,
     file_queries,
     graph_queries,
+    language_queries,
     speech_queries,
     term_group_queries,
     transcript_queries,
 )
 from tests.conftest import duck, norm_rows
 
-MODULES = [corpus_queries, speech_queries, file_queries, dedupe_queries, graph_queries, term_group_queries, transcript_queries]
+MODULES = [corpus_queries, speech_queries, file_queries, dedupe_queries, graph_queries]
+MODULES += [language_queries, term_group_queries, transcript_queries]
 
 
 def _pairs():
