@@ -93,6 +93,7 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     members = prints.join(groups.filter(F.col("members") >= 2), keys).select("file", "canonical", "k")
     mine = lines.join(members, "file").select("file", "canonical", "k", "offset", "text")
     theirs = lines.select(F.col("file").alias("canonical"), "offset", "text")
+    theirs = theirs.join(members.select("canonical").distinct(), "canonical", "left_semi")
     matched = (
         mine.join(theirs, ["canonical", "offset", "text"])
         .groupBy("file", "canonical", "k")

@@ -51,13 +51,19 @@ def language_identifier(spark: SparkSession, folder: str, features: int = 1 << 1
     return to_label.transform(scored).select("speech_id", "predicted_lang")
 
 
-def _file_vectors(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Non-stop word counts per file, and the count vector of every file; both are written once."""
+def _file_vectors(spark: SparkSession, folder: str, most: int) -> tuple[DataFrame, DataFrame, int]:
+    """Non-stop word counts per file, the count vector of every file, and its length; both tables are written once.
+
+    Vectors have some two places for each word, up to ``most``. Many empty places would
+    draw all files of a small corpus into one topic.
+    """
     checkpoint_root(spark)
     words = K.words(corpus_lines(spark, folder), keep=["file"]).filter(C.keep_expr())
     counts = materialize(C.word_counts(words, by=["file"]))
     files = readable_lines(spark, folder).select("file").distinct()
-    return counts, materialize(hashed_vectors(counts, files, "file", buckets))
+    vocabulary = counts.select("word").distinct().count()
+    buckets = min(most, 1 << max(4, (2 * vocabulary).bit_length()))
+    return counts, materialize(hashed_vectors(counts, files, "file", buckets)), buckets
 
 
 def topic_model(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 << 18, max_iter: int = 20) -> DataFrame:
@@ -65,7 +71,7 @@ def topic_model(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 <
 
     A file without words has weight 0 for every topic.
     """
-    counts, vectors = _file_vectors(spark, folder, buckets)
+    counts, vectors, buckets = _file_vectors(spark, folder, buckets)
     lda = LDA(k=k, maxIter=max_iter, seed=3, optimizer="online", featuresCol="features")
     model = lda.fit(vectors)
     mixes = model.transform(vectors).select("file", vector_to_array("topicDistribution").alias("mix"))
@@ -79,12 +85,13 @@ def topic_model(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 <
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s: s["word"]), " ").alias("top_words"))
     )
     rows = mixes.select("file", F.posexplode("mix").alias("topic", "weight"))
-    return rows.join(F.broadcast(words_of), "topic").select("file", F.col("topic").cast("int"), "weight", "top_words")
+    # A topic that no file uses may have no words to describe it.
+    return rows.join(F.broadcast(words_of), "topic", "left").select("file", F.col("topic").cast("int"), "weight", "top_words")
 
 
 def file_clusters(spark: SparkSession, folder: str, k: int = 8, buckets: int = 1 << 16) -> DataFrame:
     """Each file's k-means cluster over L2-normalized TF-IDF vectors: ``file, cluster``."""
-    _, vectors = _file_vectors(spark, folder, buckets)
+    _, vectors, _ = _file_vectors(spark, folder, buckets)
     tfidf = IDF(inputCol="features", outputCol="tfidf").fit(vectors).transform(vectors)
     normed = Normalizer(inputCol="tfidf", outputCol="unit", p=2.0).transform(tfidf)
     model = KMeans(k=k, seed=5, featuresCol="unit", predictionCol="cluster").fit(normed)
