@@ -74,6 +74,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def planned(monkeypatch, spark, small):
+    """A query's own plan: where its result is written as text and read back, what would be written."""
+    written = []
+    monkeypatch.setattr(Q, "written_summary", lambda df, path: df)
+    monkeypatch.setattr(Q, "write_counts", lambda df, path: written.append(df))
+    monkeypatch.setattr(Q, "write_ranked", lambda df, path: written.append(df))
+    monkeypatch.setattr(Q, "read_tab_lines", lambda *_: written[-1])
+    return lambda name: _plan(getattr(Q, name)(spark, small))
+
+
 CORE = [
     "raw_vocabulary_size",
     "vocabulary_size",
@@ -91,8 +102,8 @@ CORE = [
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_core_plans_stay_in_the_jvm_with_one_scan(spark, small, name):
-    plan = _plan(getattr(Q, name)(spark, small))
+def test_core_plans_stay_in_the_jvm_with_one_scan(planned, name):
+    plan = planned(name)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<file:string,offset:bigint,text:string>" in plan or "corpus_lines" in plan
@@ -111,18 +122,18 @@ def test_core_plans_stay_in_the_jvm_with_one_scan(spark, small, name):
         "keyword_in_context",
     ],
 )
-def test_no_text_is_shuffled(spark, small, name):
-    plan = getattr(Q, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+def test_no_text_is_shuffled(planned, name):
+    plan = planned(name)
     exchanges = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert exchanges and not any("text#" in e for e in exchanges)
 
 
-def test_top_k_is_a_bounded_sort(spark, small):
-    plan = _plan(Q.top_following_words(spark, small))
+def test_top_k_is_a_bounded_sort(planned):
+    plan = planned("top_following_words")
     assert "TakeOrderedAndProject" in plan
     assert "Sort [" not in plan.split("TakeOrderedAndProject")[1].split("Exchange")[0]
 
 
-def test_hidden_file_filter_reaches_the_scan(spark, small):
-    plan = Q.word_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
+def test_hidden_file_filter_reaches_the_scan(planned):
+    plan = planned("word_counts")
     assert "RLIKE(file" in plan
