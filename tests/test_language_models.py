@@ -9,7 +9,7 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
-from parlex.operators import bursts, ngrams, spelling
+from parlex.operators import bursts, ngrams, phrases, spelling
 
 
 def test_probabilities_after_two_words_add_up(spark):
@@ -51,6 +51,30 @@ def test_corrections_equal_a_search_of_all_edits(spark):
     assert {r.word: (r.n, r.correction, r.correction_n) for r in found} == expected and len(expected) > 50
 
 
+def phrases_by_hand(lines, min_files):
+    held = {}
+    for file, words in lines:
+        for i, j in ((i, j) for i in range(len(words)) for j in range(i + 2, len(words) + 1)):
+            held.setdefault(tuple(words[i:j]), []).append(file)
+    held = {p: files for p, files in held.items() if len(set(files)) >= min_files}
+    parts = {q for p in held for q in (p[1:], p[:-1])}
+    return {(" ".join(p), len(p), len(set(files)), len(files)) for p, files in held.items() if p not in parts}
+
+
+def test_phrases_equal_a_search_of_all_runs_of_words(spark):
+    draw = random.Random(6)
+    speech = draw.choices("abcdefgh", k=45)
+    lines = [(f"f{draw.randrange(9)}", draw.choices("abcd", k=draw.randint(0, 12))) for _ in range(150)]
+    # Long phrases of every length, which overlap, and one line that several files hold whole.
+    lines += [(f"f{i}", speech[i : 45 - 2 * i]) for i in range(9)] + [(f"g{i % 4}", ["x", "x", "x", "x"]) for i in range(6)]
+    table = spark.createDataFrame(lines, "file string, words array<string>")
+    for min_files in (2, 4):
+        found = [tuple(r) for r in phrases.recurring_phrases(table, min_files).collect()]
+        assert len(found) == len(set(found)) and set(found) == phrases_by_hand(lines, min_files)
+        assert max(length for _, length, _, _ in found) > 32 or min_files == 4
+    assert phrases.recurring_phrases(table.limit(0)).count() == 0
+
+
 def cost(course, uses, words):
     p = sum(uses) / sum(words)
     total = 0.0
