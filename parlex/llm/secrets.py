@@ -132,12 +132,12 @@ def bounds(tokens: DataFrame, false_share: float) -> DataFrame:
     return by_class.select("length_class", (F.array_min(fits) / STEPS).alias("bound")).filter("bound is not null")
 
 
-def secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
-    """``(doc_id, base, added)`` for every row of ``docs``; both are lists of spans in order of their start.
+def located(docs: DataFrame, keep: str, false_share: float = FALSE_SHARE) -> DataFrame:
+    """``(keep, base, added)`` for every row of ``docs``, where ``keep`` is one of its columns beside ``text``.
 
-    A span is ``(start, rank, kind, end)``, in characters, the end exclusive.
-    ``base`` has the known forms, each kind searched from left to right without
-    overlaps. ``added`` has tokens of 20 characters and more that look random,
+    Both are lists of spans in order of their start. A span is ``(start, rank, kind, end)``,
+    in characters, the end exclusive. ``base`` has the known forms, each kind searched from left
+    to right without overlaps. ``added`` has tokens of 20 characters and more that look random,
     of the kind ``random``, where no known form lies. Null and empty texts have none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -145,7 +145,7 @@ def secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
         matches(text, rank, kind, LONG_RUNS.get(kind, pattern), group, least)
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
     ]
-    found = docs.select("doc_id", F.array_sort(F.concat(*forms)).alias("base"), matches(text, len(FORMS), "random", LONG_TOKEN).alias("long"))
+    found = docs.select(keep, F.array_sort(F.concat(*forms)).alias("base"), matches(text, len(FORMS), "random", LONG_TOKEN).alias("long"))
 
     def free(token: Column) -> Column:
         return ~F.exists("base", lambda known: (known.start < token.end) & (token.start < known.end))
@@ -153,12 +153,17 @@ def secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     def judged(token: Column) -> Column:
         return F.struct(token.alias("span"), randomness(token.found).alias("p"), length_class(token.found).alias("length_class"))
 
-    found = saved(found.select("doc_id", "base", F.transform(F.filter("long", free), judged).alias("long")), "spans")
+    found = saved(found.select(keep, "base", F.transform(F.filter("long", free), judged).alias("long")), "spans")
     # One bound for each class of length: five rows at most reach the driver.
     tokens = found.select(F.explode("long").alias("t")).select("t.span.found", "t.length_class", "t.p").distinct()
     limits = bounds(tokens, false_share).collect()
     random = F.filter("long", lambda t: reduce(or_, ((t.length_class == k) & (t.p >= bound) for k, bound in limits), F.lit(False)))
-    return found.select("doc_id", without_texts(F.col("base")).alias("base"), without_texts(F.transform(random, lambda t: t.span)).alias("added"))
+    return found.select(keep, without_texts(F.col("base")).alias("base"), without_texts(F.transform(random, lambda t: t.span)).alias("added"))
+
+
+def secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
+    """``(doc_id, base, added)`` for every row of ``docs``: its spans of known forms and of random tokens."""
+    return located(docs, "doc_id", false_share)
 
 
 def without_texts(spans: Column) -> Column:
@@ -173,25 +178,28 @@ def listed(spans: Column) -> Column:
 def redacted(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with ``mark`` in place of each secret, and ``n_chars``, where there is one, to match.
 
-    Texts without secrets stay as they are, null included. Rows that share a
-    doc_id are redacted at the spans of both, so they should hold the same text;
-    rows without a doc_id are kept unchanged.
+    Each row is redacted at the spans of its own text, whether or not it has a doc_id or
+    shares it with other rows. Texts without secrets stay as they are, null included.
     """
-    found = secrets(docs).select("doc_id", F.array_sort(F.concat("base", "added")).alias("_spans"))
-    found = found.filter((F.size("_spans") > 0) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+    # Rows travel whole beside their spans, so none has to be looked up again and no text is shuffled.
+    found = located(docs.select("text", F.struct("*").alias("row")), "row")
+    found = found.select("row", F.array_sort(F.concat("base", "added")).alias("spans"))
+    text = F.col("row")["text"]
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring("text", state["at"] + 1, F.greatest(F.lit(0), span.start - state["at"]))
+        between = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span.start - state["at"]))
         covered = span.start < state["at"]
         return F.struct(
             F.greatest(state["at"], span.end).alias("at"),
             F.when(covered, state["out"]).otherwise(F.concat(state["out"], between, F.lit(mark))).alias("out"),
         )
 
-    rest = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    rows = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest))
-    if "n_chars" in docs.columns:
-        changed = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(changed))
-    return rows.select(docs.columns)
+    rest = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    rows = found.select("row", F.when(F.size("spans") > 0, rest).alias("changed"))
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns["text"] = F.coalesce("changed", text)
+    if "n_chars" in columns:
+        size = F.length("changed").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("changed").isNull(), columns["n_chars"]).otherwise(size)
+    return rows.select(*(value.alias(c) for c, value in columns.items()))

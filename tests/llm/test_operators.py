@@ -225,6 +225,19 @@ def test_secrets_and_their_redaction(spark):
     assert [clean[i] for i in (0, 1, 3, 6)] == [texts[i] for i in (0, 1, 3, 6)]
 
 
+def test_redaction_of_rows_without_an_id_of_their_own(spark):
+    # The passwords are made up for this test.
+    rows = [(1, "password=abcdef1", 16, "x"), (1, "so password=abcdef2 it is", 25, "y"), (None, "token: abcdef3", 14, None)]
+    rows += [(1, "password=abcdef1", 16, "x"), (2, None, None, "z"), (None, "", 0, "z"), (3, "calm", 99, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, base string")
+    found = secrets.redacted(docs)
+    assert found.schema.names == docs.schema.names and found.dtypes == docs.dtypes
+    expected = [(1, "[SECRET]", 8, "x"), (1, "so [SECRET] it is", 17, "y"), (None, "[SECRET]", 8, None)]
+    expected += [(1, "[SECRET]", 8, "x"), (2, None, None, "z"), (None, "", 0, "z"), (3, "calm", 99, "z")]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    assert secrets.redacted(docs.limit(0)).count() == 0
+
+
 def test_license_notices_and_whole_texts(spark):
     full = dict(licenses.KNOWN_TEXTS)["ISC"]
     texts = [None, "", "Text.\nreleased under the MIT licence\nMore.", full.upper().replace("<YEAR> <OWNER>", "2020 A. Name"), "MIT"]
