@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parlex.operators.graph import connected_components
 from parlex.session import checkpoint_root, materialize
 
 
@@ -111,13 +112,43 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     ).distinct()
 
 
+def first_partners(index: DataFrame) -> DataFrame:
+    """Pairs ``a < b``: for each item of ``index(file, item, size)``, its first file with each of the others."""
+    firsts = index.groupBy("item").agg(F.min("file").alias("a"))
+    return index.join(firsts, "item").filter("a < file").select("a", F.col("file").alias("b")).distinct()
+
+
+def partners_across(index: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of files that share an item of ``index`` but not their component in ``groups(node, component)``.
+
+    Items lead from a file to other components first and only from there to their files,
+    so files of one component never meet, however many share an item.
+    """
+    known = index.join(groups, F.col("file") == F.col("node"), "left")
+    known = materialize(known.select("item", "file", "size", F.coalesce("component", "file").alias("home")))
+    others = known.select("item", F.col("home").alias("other")).distinct()
+    there = known.select("item", F.col("home").alias("other"), F.col("file").alias("b"), F.col("size").alias("nb"))
+    met = known.join(others, "item").filter("home < other").join(there, ["item", "other"])
+    fits = F.least("size", "nb") >= F.greatest("size", "nb") * threshold - 1e-6
+    return met.filter(fits).select(F.least("file", "b").alias("a"), F.greatest("file", "b").alias("b")).distinct()
+
+
 def similarity_links(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Edges ``a, b`` whose connected components equal those of the similarity graph.
 
-    Verified links between representatives, plus one link from every copy to
-    its representative (a star per group of identical files, never all pairs).
+    Every copy is linked to its representative. Representatives are first compared with one
+    file for each item they share, which joins most near copies. After that only files
+    of different components are compared, so a group of near copies costs about as many
+    comparisons as it has files, not as many as it has pairs.
     """
     reps, members = collapse_identical(sets)
-    verified = exact_jaccard(candidate_pairs(reps, threshold), reps).filter(F.col("similarity") >= threshold)
-    stars = members.filter(F.col("file") != F.col("rep")).select(F.col("file").alias("a"), F.col("rep").alias("b"))
-    return verified.select("a", "b").union(stars)
+    index = materialize(rarest_items(reps, threshold))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(exact_jaccard(pairs, reps).filter(F.col("similarity") >= threshold).select("a", "b"))
+
+    near = verified(first_partners(index))
+    groups = connected_components(sets.sparkSession, near)
+    far = verified(partners_across(index, groups, threshold))
+    copies = members.filter(F.col("file") != F.col("rep")).select(F.col("file").alias("a"), F.col("rep").alias("b"))
+    return near.union(far).union(copies)

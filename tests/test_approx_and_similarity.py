@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from parlex.operators.similarity import similar_pairs, similarity_links
+from parlex.operators.similarity import first_partners, partners_across, rarest_items, similar_pairs, similarity_links
 from parlex.operators.graph import connected_components
 from parlex.plans import corpus_queries, dedupe_queries, sketch_queries
 
@@ -103,6 +103,21 @@ def test_no_near_duplicate_is_missed(spark):
     want = _brute(data, 0.8)
     assert len(want) > 200
     assert {(r.a, r.b): round(r.similarity, 6) for r in similar_pairs(_sets(spark, data), 0.8).collect()} == want
+    found = connected_components(spark, similarity_links(_sets(spark, data), 0.8)).collect()
+    group = {f: f for pair in want for f in pair}
+    for _ in group:
+        for a, b in want:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r.node: r.component for r in found} == group
+
+
+def test_near_copies_are_not_compared_pair_by_pair(spark):
+    base = [f"s{i}" for i in range(60)]
+    data = {f"f{i:03}": base[:i % 60] + base[i % 60 + 1 :] + [f"own{i}"] for i in range(120)}
+    index = rarest_items(_sets(spark, data), 0.8).cache()
+    first = first_partners(index)
+    assert first.count() < 10 * len(data)
+    assert partners_across(index, connected_components(spark, first), 0.8).count() == 0
 
 
 def test_duplicate_files_verifies_content(spark, tmp_path):
