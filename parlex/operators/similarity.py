@@ -20,25 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parlex.operators.graph import connected_components
-from parlex.session import checkpoint_root, materialize
+from parlex.session import materialize, materialize_by
+
+
+def set_sizes(sets: DataFrame) -> DataFrame:
+    """``file, size``: the number of items of each file."""
+    return sets.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
 
 
 def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``sets``: distinct ``file, item``. Returns ``(representatives, members)``.
 
     ``representatives``: ``file, item`` for one file per identical set.
-    ``members``: ``file, rep, size`` mapping every file to its representative.
-    Both are checkpointed, since each is read several times downstream.
+    ``members``: ``file, rep, size`` mapping every file to its representative,
+    checkpointed, since it is read several times downstream.
     """
     prints = sets.groupBy("file").agg(
         F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("item")).alias("s1"), F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("s2")
     )
+    prints = materialize(prints)
     reps = prints.groupBy("size", "s1", "s2").agg(F.min("file").alias("rep"))
-    members = prints.join(reps, ["size", "s1", "s2"]).select("file", "rep", "size")
-    checkpoint_root(sets.sparkSession)
-    members = materialize(members)
-    rep_sets = materialize(sets.join(members.filter(F.col("file") == F.col("rep")).select("file"), "file"))
-    return rep_sets, members
+    members = materialize(prints.join(reps, ["size", "s1", "s2"]).select("file", "rep", "size"))
+    return sets.join(members.filter(F.col("file") == F.col("rep")).select("file"), "file", "left_semi"), members
 
 
 def rarest_items(sets: DataFrame, threshold: float, bins: int = 16) -> DataFrame:
@@ -47,21 +50,22 @@ def rarest_items(sets: DataFrame, threshold: float, bins: int = 16) -> DataFrame
     An item's place in the common order is the number of files that have it,
     then a bin of its hash. Where a file's share ends is read off the number of
     its items per place, so no task has to sort all items of one large file. The
-    last place is taken as a whole.
+    last place is taken as a whole. Items that only one file has come first and lead
+    nowhere, so they are only counted.
     """
-    files = sets.groupBy("item").agg(F.count(F.lit(1)).alias("files"))
+    files = F.count(F.lit(1)).over(Window.partitionBy("item"))
     place = F.struct("files", F.pmod(F.xxhash64("item"), F.lit(bins)).alias("bin"))
-    placed = materialize(sets.join(files, "item").select("file", "item", place.alias("place")))
-    per_place = placed.groupBy("file", "place").agg(F.count(F.lit(1)).alias("n"))
+    placed = sets.select("file", "item", files.alias("files")).filter("files > 1").select("file", "item", place.alias("place"))
+    placed = materialize_by(placed, "file")
+    per_place = placed.groupBy("file", "place").agg(F.count(F.lit(1)).alias("n")).join(set_sizes(sets), "file")
     whole = Window.partitionBy("file")
-    before = F.sum("n").over(whole.orderBy("place")) - F.col("n")
-    size = F.sum("n").over(whole)
+    alone = F.col("size") - F.sum("n").over(whole)
+    before = alone + F.sum("n").over(whole.orderBy("place")) - F.col("n")
     # The small deduction keeps rounding from making the share too short.
     needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1
-    taken = per_place.select("file", "place", before.alias("before"), size.alias("size")).filter(F.col("before") < needed)
-    # An item that only one file has leads nowhere.
-    ends = taken.groupBy("file", "size").agg(F.max("place").alias("end")).filter("end.files > 1")
-    return placed.filter("place.files > 1").join(ends, "file").filter("place <= end").select("file", "item", "size")
+    taken = per_place.select("file", "place", "size", before.alias("before")).filter(F.col("before") < needed)
+    ends = taken.groupBy("file", "size").agg(F.max("place").alias("end"))
+    return placed.join(ends, "file").filter("place <= end").select("file", "item", "size")
 
 
 def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -75,10 +79,11 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
 def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, shared, similarity``: the number of items in both sets of a pair, and the exact Jaccard index."""
-    sizes = sets.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
+    sizes = set_sizes(sets)
+    second = sets.join(pairs.select(F.col("b").alias("file")).distinct(), "file", "left_semi")
     inter = (
         pairs.join(sets.select(F.col("file").alias("a"), "item"), "a")
-        .join(sets.select(F.col("file").alias("b"), "item"), ["b", "item"])
+        .join(second.select(F.col("file").alias("b"), "item"), ["b", "item"])
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
@@ -95,8 +100,8 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     Exact copies are linked to each other with similarity 1; those pairs are
     part of the result, so their number is the size of the output.
     """
-    reps, members = collapse_identical(sets)
-    verified = exact_jaccard(candidate_pairs(reps, threshold), reps).filter(F.col("similarity") >= threshold)
+    reps, members = collapse_identical(materialize_by(sets, "file", distinct=True))
+    verified = exact_jaccard(materialize(candidate_pairs(reps, threshold)), reps).filter(F.col("similarity") >= threshold)
     ma = members.select(F.col("rep").alias("a"), F.col("file").alias("fa"))
     mb = members.select(F.col("rep").alias("b"), F.col("file").alias("fb"))
     across = verified.join(ma, "a").join(mb, "b").select("fa", "fb", "shared", "similarity")
@@ -141,11 +146,11 @@ def similarity_links(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     of different components are compared, so a group of near copies costs about as many
     comparisons as it has files, not as many as it has pairs.
     """
-    reps, members = collapse_identical(sets)
+    reps, members = collapse_identical(materialize_by(sets, "file", distinct=True))
     index = materialize(rarest_items(reps, threshold))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return materialize(exact_jaccard(pairs, reps).filter(F.col("similarity") >= threshold).select("a", "b"))
+        return materialize(exact_jaccard(materialize(pairs), reps).filter(F.col("similarity") >= threshold).select("a", "b"))
 
     near = verified(first_partners(index))
     groups = connected_components(sets.sparkSession, near)

@@ -9,7 +9,7 @@ from parlex.operators import windows as W
 from parlex.operators.graph import connected_components, pagerank
 from parlex.operators.similarity import similar_pairs, similarity_links
 from parlex.operators.tokens import words
-from parlex.session import checkpoint_root, materialize
+from parlex.session import materialize
 from parlex.sources.tables import corpus_lines, readable_lines
 
 
@@ -27,30 +27,35 @@ def word_follow_rank(spark: SparkSession, folder: str, damping: float = 0.85, to
 
 
 def shingle_sets(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
-    """Distinct ``file, item`` pairs: each file's 5-word shingles (repeats add nothing to a set).
+    """``file, item``: each file's 5-word shingles (repeats add nothing to a set).
 
-    The sets feed several joins, so they are checkpointed once to the shared
-    folder instead of re-tokenizing the corpus for each.
+    Paths and shingles are given as 64-bit hashes, which are much shorter than their text.
     """
-    checkpoint_root(spark)
-    sets = W.shingles(readable_lines(spark, folder), size).select("file", F.col("shingle").alias("item")).distinct()
-    return materialize(sets)
+    shingles = W.shingles(readable_lines(spark, folder), size)
+    return shingles.select(F.xxhash64("file").alias("file"), F.xxhash64("shingle").alias("item"))
+
+
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """``id, file``: the path behind each hash of :func:`shingle_sets`."""
+    return readable_lines(spark, folder).select("file").distinct().select(F.xxhash64("file").alias("id"), "file")
 
 
 def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of files whose shingle sets have Jaccard index at least ``threshold`` (exact index)."""
     pairs = similar_pairs(shingle_sets(spark, folder), threshold)
-    return pairs.select(F.col("a").alias("file_a"), F.col("b").alias("file_b"), "similarity")
+    names = materialize(file_names(spark, folder))
+    pairs = pairs.join(names.select(F.col("id").alias("a"), F.col("file").alias("one")), "a")
+    pairs = pairs.join(names.select(F.col("id").alias("b"), F.col("file").alias("other")), "b")
+    return pairs.select(F.least("one", "other").alias("file_a"), F.greatest("one", "other").alias("file_b"), "similarity")
 
 
 def near_duplicate_file_groups(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Connected components of the near-duplicate graph, one row per file in a group of two or more."""
     links = similarity_links(shingle_sets(spark, folder), threshold)
-    comp = connected_components(spark, links)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").filter(F.col("size") >= 2).select(
-        F.col("node").alias("file"), F.col("component").alias("group_id"), F.col("size").cast("bigint")
-    )
+    comp = connected_components(spark, links).join(file_names(spark, folder), F.col("node") == F.col("id"))
+    comp = materialize(comp.select("component", "file"))
+    groups = comp.groupBy("component").agg(F.min("file").alias("group_id"), F.count(F.lit(1)).alias("size"))
+    return comp.join(groups.filter(F.col("size") >= 2), "component").select("file", "group_id", F.col("size").cast("bigint"))
 
 
 NEAR_DUPLICATE_FILE_GROUPS_SQL = r"""

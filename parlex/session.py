@@ -70,6 +70,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class FixedPlans:
+    """Turn adaptive re-planning off for a while and restore it afterwards.
+
+    Every round of an iterative loop runs the same small plan; re-optimizing each
+    stage at run time costs more than the round itself. Only a fixed plan
+    tells how its rows are dealt out, too.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.adaptive.enabled")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.saved)
+        return False
+
+
+def materialize_by(df: DataFrame, *keys: str, distinct: bool = False) -> DataFrame:
+    """Like :func:`materialize`, with rows of equal ``keys`` stored together.
+
+    Joins and groups by these keys then read the rows where they lie, without a shuffle.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.repartition(parts, *keys)
+    with FixedPlans(df.sparkSession):
+        return materialize((df.distinct() if distinct else df).sortWithinPartitions(*keys))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

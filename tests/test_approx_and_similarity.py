@@ -11,6 +11,7 @@ import pytest
 from parlex.operators.similarity import first_partners, partners_across, rarest_items, similar_pairs, similarity_links
 from parlex.operators.graph import connected_components
 from parlex.plans import corpus_queries, dedupe_queries, sketch_queries
+from parlex.session import materialize_by
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,13 @@ def test_near_copies_are_not_compared_pair_by_pair(spark):
     assert partners_across(index, connected_components(spark, first), 0.8).count() == 0
 
 
+def test_rows_stored_by_key_are_not_shuffled_again(spark):
+    stored = materialize_by(spark.range(1000).selectExpr("id % 50 AS file", "id % 100 AS item"), "file", distinct=True)
+    counts = stored.groupBy("file").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {(r.file, r["count"]) for r in counts.collect()} == {(i, 2) for i in range(50)}
+
+
 def test_duplicate_files_verifies_content(spark, tmp_path):
     lines = [
         ("p1", 0, "same"), ("p1", 5, "text"),
