@@ -8,7 +8,8 @@ Pipeline, all DataFrame operations:
 2. All shingles are put in one order, the rarest first. Two sets of ``n`` and
    ``m >= n`` shingles with a Jaccard index of at least ``t`` share ``t * m`` of
    them or more, so the first ``n - ceil(t * n) + 1`` shingles of each have one in
-   common. Only these are joined, and a rare shingle has few partners.
+   common. Only these are joined, and a rare shingle has few partners. The first
+   ``k`` shingles more have ``k`` more in common, which rules out most chance partners.
 3. Every candidate pair is verified by an exact intersection count (a join on
    the shingle), and the exact Jaccard index is reported.
 """
@@ -44,9 +45,11 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets.join(members.filter(F.col("file") == F.col("rep")).select("file"), "file", "left_semi"), members
 
 
-def rarest_items(sets: DataFrame, threshold: float, bins: int = 16) -> DataFrame:
+def rarest_items(sets: DataFrame, threshold: float, spare: float = 0.0, bins: int = 16) -> DataFrame:
     """``file, item, size``: of each set the items that a set as similar as ``threshold`` must share one of.
 
+    With ``spare``, that share of the set is taken in addition, and as many items more must be shared.
+
     An item's place in the common order is the number of files that have it,
     then a bin of its hash. Where a file's share ends is read off the number of
     its items per place, so no task has to sort all items of one large file. The
@@ -62,19 +65,24 @@ def rarest_items(sets: DataFrame, threshold: float, bins: int = 16) -> DataFrame
     alone = F.col("size") - F.sum("n").over(whole)
     before = alone + F.sum("n").over(whole.orderBy("place")) - F.col("n")
     # The small deduction keeps rounding from making the share too short.
-    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1 + F.floor(F.col("size") * spare)
     taken = per_place.select("file", "place", "size", before.alias("before")).filter(F.col("before") < needed)
     ends = taken.groupBy("file", "size").agg(F.max("place").alias("end"))
     return placed.join(ends, "file").filter("place <= end").select("file", "item", "size")
 
 
-def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of files that may reach ``threshold``; no pair that does is missing."""
-    index = rarest_items(sets, threshold)
+def candidate_pairs(sets: DataFrame, threshold: float, spare: float = 0.1) -> DataFrame:
+    """Pairs ``a < b`` of files that may reach ``threshold``; no pair that does is missing.
+
+    A few rare items in common are not enough: the smaller set's ``spare`` must be shared, too.
+    """
+    index = rarest_items(sets, threshold, spare)
     left = index.select(F.col("file").alias("a"), "item", F.col("size").alias("na"))
     right = index.select(F.col("file").alias("b"), "item", F.col("size").alias("nb"))
     fits = F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-6
-    return left.join(right, "item").filter((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    met = left.join(right, "item").filter((F.col("a") < F.col("b")) & fits)
+    shared = met.groupBy("a", "b", F.least("na", "nb").alias("least")).agg(F.count(F.lit(1)).alias("shared"))
+    return shared.filter(F.col("shared") > F.floor(F.col("least") * spare)).select("a", "b")
 
 
 def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from parlex.operators.similarity import first_partners, partners_across, rarest_items, similar_pairs, similarity_links
+from parlex.operators.similarity import candidate_pairs, first_partners, partners_across, rarest_items, similar_pairs, similarity_links
 from parlex.operators.graph import connected_components
 from parlex.plans import corpus_queries, dedupe_queries, sketch_queries
 from parlex.session import materialize_by
@@ -121,6 +121,12 @@ def test_near_copies_are_not_compared_pair_by_pair(spark):
     assert partners_across(index, connected_components(spark, first), 0.8).count() == 0
 
 
+def test_sets_with_a_few_rare_items_in_common_are_not_compared(spark):
+    data = {f"f{i:02}": [f"own{i}-{k}" for k in range(60)] + [f"rare{i // 2}"] for i in range(20)}
+    data["copy"] = data["f00"][:58] + ["new1", "new2"]
+    assert [tuple(r) for r in candidate_pairs(_sets(spark, data), 0.8).collect()] == [("copy", "f00")]
+
+
 def test_rows_stored_by_key_are_not_shuffled_again(spark):
     stored = materialize_by(spark.range(1000).selectExpr("id % 50 AS file", "id % 100 AS item"), "file", distinct=True)
     counts = stored.groupBy("file").count()
