@@ -558,8 +558,9 @@ def speaker_similarity(spark: SparkSession, folder: str, threshold: float = 0.8)
     columns = ["speech_id", "speaker_id", "received_at", "text"]
     speeches = read_table(spark, folder, "speeches").select(columns)
     speeches = current_versions(speeches.union(read_table(spark, folder, "archived_speeches").select(columns)))
-    vocabularies = speeches.select(F.col("speaker_id").alias("file"), F.explode(T.words("text")).alias("item")).distinct()
-    pairs = similar_pairs(materialize(vocabularies), threshold)
+    # Words are compared by 64-bit hashes, which are shorter.
+    words = speeches.select("speaker_id", F.explode(F.array_distinct(T.words("text"))).alias("word"))
+    pairs = similar_pairs(words.select(F.col("speaker_id").alias("file"), F.xxhash64("word").alias("item")), threshold)
     return pairs.select(F.col("a").alias("speaker_a"), F.col("b").alias("speaker_b"), "shared", "similarity")
 
 
