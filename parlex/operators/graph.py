@@ -13,30 +13,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.session import checkpoint_root, materialize
+from parlex.session import FixedPlans, checkpoint_root, materialize, materialize_by
 
 log = logging.getLogger(__name__)
 
 
-class _FixedPlans:
-    """Turn adaptive re-planning off for an iterative loop and restore it afterwards.
-
-    Every round of these loops runs the same small plan; re-optimizing each
-    stage at run time costs more than the round itself.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.saved = self.spark.conf.get("spark.sql.adaptive.enabled")
-        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.adaptive.enabled", self.saved)
-        return False
-
-
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,
@@ -64,21 +45,15 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.ceil(F.count(F.lit(1)) / piece_size).cast("int")
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"), pieces.alias("pieces"))
-    trans = materialize(
-        edges.join(out, "src")
-        .select("src", F.pmod(F.xxhash64("dst"), "pieces").cast("int").alias("piece"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .repartition(parts, "src", "piece")
-    )
-    ranks = materialize(
-        nodes.join(out.select(F.col("src").alias("node"), "pieces"), "node", "left")
-        .select("node", F.coalesce("pieces", F.lit(0)).alias("pieces"), F.lit(1.0 / n).alias("r"))
-        .repartition(parts, "node")
-    )
+    piece = F.pmod(F.xxhash64("dst"), "pieces").cast("int").alias("piece")
+    trans = edges.join(out, "src").select("src", piece, "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    trans = materialize_by(trans, "src", "piece")
+    ranks = nodes.join(out.select(F.col("src").alias("node"), "pieces"), "node", "left")
+    ranks = materialize_by(ranks.select("node", F.coalesce("pieces", F.lit(0)).alias("pieces"), F.lit(1.0 / n).alias("r")), "node")
     dangling_mass = ranks.filter("pieces = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    with _FixedPlans(spark):
+    with FixedPlans(spark):
         ranks = _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter)
     return ranks.select("node", F.col("r").alias("score"))
 
@@ -130,7 +105,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     edges = materialize(edges.select("a", "b"))
     start = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    with _FixedPlans(spark):
+    with FixedPlans(spark):
         stars = _tied_links(start)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     found = nodes.join(stars, F.col("node") == F.col("a"), "left")
