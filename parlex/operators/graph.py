@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parlex.session import FixedPlans, checkpoint_root, materialize, materialize_by
+from parlex.session import FixedPlans, checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +45,19 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.ceil(F.count(F.lit(1)) / piece_size).cast("int")
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"), pieces.alias("pieces"))
-    piece = F.pmod(F.xxhash64("dst"), "pieces").cast("int").alias("piece")
-    trans = edges.join(out, "src").select("src", piece, "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    trans = materialize_by(trans, "src", "piece")
-    ranks = nodes.join(out.select(F.col("src").alias("node"), "pieces"), "node", "left")
-    ranks = materialize_by(ranks.select("node", F.coalesce("pieces", F.lit(0)).alias("pieces"), F.lit(1.0 / n).alias("r")), "node")
+    trans = materialize(
+        edges.join(out, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "pieces").cast("int").alias("piece"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src", "piece")
+    )
+    ranks = materialize(
+        nodes.join(out.select(F.col("src").alias("node"), "pieces"), "node", "left")
+        .select("node", F.coalesce("pieces", F.lit(0)).alias("pieces"), F.lit(1.0 / n).alias("r"))
+        .repartition(parts, "node")
+    )
     dangling_mass = ranks.filter("pieces = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     with FixedPlans(spark):
         ranks = _pagerank_rounds(trans, ranks, n, dangling_mass, damping, tol, max_iter)
