@@ -10,7 +10,7 @@ recounting or losing a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlex.functions.text import is_hidden
@@ -45,6 +45,13 @@ def _state(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.createDataFrame([], STATE_SCHEMA) if state is None else state
 
 
+def batch_number(seq: str, done: int, batch_files: int) -> Column:
+    """The batch, from 0, of the pending file numbered ``seq`` from 1: each takes as many files as came before it."""
+    first = done + max(done, batch_files)
+    before = F.col(seq) - 1 + done
+    return F.when(before < first, 0).otherwise(F.length(F.bin(F.floor(before / first)))).cast("int")
+
+
 def land_batches(lines: DataFrame, batches: DataFrame, path: str) -> None:
     """Write each line once to a new folder, in one part for each ``batch`` of ``batches`` (``file, batch``).
 
@@ -81,13 +88,14 @@ def incremental_word_counts_job(
     ``lines``: ``file, offset, text`` (repeats allowed); ``listing``: ``path,
     modified``. Calling it again with the same ``state_root`` resumes with the
     files that are not counted yet. The lines of these are first written apart by
-    batch, so each batch reads only its own.
+    batch, so each batch reads only its own. A batch takes ``batch_files`` files, or as
+    many as are counted already if these are more: each batch writes the whole state anew, which
+    then costs no more than the batch itself, however many small files there are.
     """
     checkpoint_root(spark)
     done = _state(spark, state_root).filter(F.col("kind") == "file").select(F.col("key").alias("file"))
     pending = lines.select("file").filter(~is_hidden("file")).distinct().join(done, "file", "left_anti")
-    batch = F.floor((F.col("seq") - 1) / batch_files).cast("int").alias("batch")
-    batches = file_order(listing, pending).select("file", batch)
+    batches = file_order(listing, pending).select("file", batch_number("seq", done.count(), batch_files).alias("batch"))
     if max_batches is not None:
         batches = batches.filter(F.col("batch") < max_batches)
     batches = materialize(batches)

@@ -13,6 +13,7 @@ from parlex.streaming.file_stream import run_file_word_counts
 from parlex.streaming.incremental import incremental_word_counts_job
 from parlex.streaming.speech_stream import SPEECH_SCHEMA, merge_batch, run_speech_word_counts, run_watermarked_hourly_counts
 from parlex.sources.tables import read_table
+from parlex.sources.versioned import committed_versions
 
 
 def _fresh() -> str:
@@ -36,6 +37,16 @@ def test_incremental_resumes_without_recount(spark, small):
     assert _as_dict(again) == expected
 
 
+def test_incremental_batches_grow_with_the_files_done(spark):
+    state = os.path.join(_fresh(), "state")
+    lines = spark.range(40).selectExpr("concat('/in/', id, '.txt') AS file", "0L AS offset", "'war and peace' AS text")
+    listing = lines.selectExpr("file AS path", "timestamp_ntz '2010-01-01 10:00:00' AS modified")
+    partial = incremental_word_counts_job(spark, lines, listing, state, batch_files=2, max_batches=3)
+    assert _as_dict(partial) == dict.fromkeys(["war", "and", "peace"], 8)
+    assert _as_dict(incremental_word_counts_job(spark, lines, listing, state, batch_files=2)) == dict.fromkeys(["war", "and", "peace"], 40)
+    assert len(committed_versions(spark, state)) == 6
+
+
 def _write_files(root: str, files: dict[str, str], stamp: int) -> None:
     for name, body in files.items():
         path = os.path.join(root, name)
