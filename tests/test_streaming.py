@@ -69,6 +69,15 @@ def test_file_stream_restarts_from_checkpoint(spark):
     assert third == second
 
 
+def test_file_stream_takes_many_small_files_in_few_batches(spark):
+    base = _fresh()
+    src, totals = os.path.join(base, "in"), os.path.join(base, "totals")
+    _write_files(src, {f"{i % 3}/{i}.txt": "war and peace\n" for i in range(40)}, 1_000_000)
+    got = _as_dict(run_file_word_counts(spark, src, os.path.join(base, "ckpt"), totals, max_files=1))
+    assert got == dict.fromkeys(["war", "and", "peace"], 40)
+    assert len(committed_versions(spark, totals)) == 14
+
+
 def _speech(sid, received, text, spoken=None):
     spoken = spoken or dt.datetime(2010, 1, 1, 10, 0)
     return (sid, dt.date(2010, 1, 1), 1, 7, "en", spoken, received, text)
