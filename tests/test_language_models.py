@@ -75,6 +75,14 @@ def test_phrases_equal_a_search_of_all_runs_of_words(spark):
     assert phrases.recurring_phrases(table.limit(0)).count() == 0
 
 
+def test_phrases_are_counted_with_one_shuffle(spark):
+    rows = [(1, 7, 0, 2, "a b"), (1, 7, 5, 2, "a b"), (2, 8, 0, 2, "a b"), (3, 8, 0, 2, "b c")]
+    counted = phrases.with_counts(spark.createDataFrame(rows, "line bigint, file bigint, start int, length int, phrase string"))
+    assert sorted(map(tuple, counted.collect())) == [(1, 0, 2, 2, 3), (1, 5, 2, 2, 3), (2, 0, 2, 2, 3), (3, 0, 2, 1, 1)]
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
+
+
 def cost(course, uses, words):
     p = sum(uses) / sum(words)
     total = 0.0
