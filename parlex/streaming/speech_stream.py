@@ -136,14 +136,14 @@ def run_watermarked_hourly_counts(
     query = (
         counted.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(sinks.replace_rows(totals_root, ["window_start", "word"]))
+        .foreachBatch(sinks.replace_rows(totals_root))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    totals = sinks.read_table(spark, totals_root)
+    totals = sinks.latest_rows(spark, totals_root, ["window_start", "word"])
     if totals is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, word string, n bigint")
     return totals.select("window_start", "word", F.col("n").cast("bigint"))

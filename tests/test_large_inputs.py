@@ -14,6 +14,7 @@ from parlex.session import session_settings
 from parlex.sources import versioned
 from parlex.sources.corpus import NestedInputError, read_corpus
 from parlex.sources.tables import clean_lines, read_table
+from parlex.streaming import sinks
 
 
 def test_every_word_and_every_file_reaches_the_vectors(spark):
@@ -85,3 +86,13 @@ def test_files_keep_their_names(spark, tmp_path):
         (tmp_path / name).write_text("one\ntwo\n")
     found = read_corpus(spark, f"file:{tmp_path}").groupBy("file").count().collect()
     assert {(r.file.rsplit("/", 1)[1], r["count"]) for r in found} == {("b c%1.txt", 2), ("a+b.txt", 2), ("é ü.txt", 2), ("%20.txt", 2)}
+
+
+def test_a_batch_writes_only_the_rows_it_changes(spark, tmp_path):
+    root = f"file:{tmp_path}/totals"
+    replace = sinks.replace_rows(root)
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("b", 5)], [("c", 2)]]):
+        replace(spark.createDataFrame(rows, "word string, n long"), batch)
+    replace(spark.createDataFrame([("b", 9)], "word string, n long"), 1)  # already committed
+    assert versioned.read_latest(spark, root).count() == 1
+    assert {tuple(r) for r in sinks.latest_rows(spark, root, ["word"]).collect()} == {("a", 1), ("b", 5), ("c", 2)}
