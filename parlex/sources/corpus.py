@@ -23,7 +23,9 @@ def _check_input(spark: SparkSession, path: str, recursive: bool) -> None:
         raise FileNotFoundError(f"input path does not exist: {path}")
     if recursive:
         return
-    inside = (s for m in matches if m.isDirectory() for s in fs.listStatus(m.getPath()))
+    # A folder without subfolders counts itself only; its files, perhaps very many, need not be looked at one by one.
+    parents = (m.getPath() for m in matches if m.isDirectory())
+    inside = (s for p in parents if fs.getContentSummary(p).getDirectoryCount() > 1 for s in fs.listStatus(p))
     nested = [s.getPath().getName() for s in inside if s.isDirectory() and _visible(s.getPath().getName())]
     if nested:
         raise NestedInputError(f"flat read of {path} found subfolders {sorted(nested)[:5]}; read recursively")

@@ -12,7 +12,7 @@ from parlex.plans import sketch_queries, speech_queries
 from parlex.plans.corpus_queries import pmi
 from parlex.session import session_settings
 from parlex.sources import versioned
-from parlex.sources.corpus import NestedInputError, read_corpus
+from parlex.sources.corpus import NestedInputError, _check_input, read_corpus
 from parlex.sources.tables import clean_lines, read_table
 from parlex.streaming import sinks
 
@@ -96,3 +96,16 @@ def test_a_batch_writes_only_the_rows_it_changes(spark, tmp_path):
     replace(spark.createDataFrame([("b", 9)], "word string, n long"), 1)  # already committed
     assert versioned.read_latest(spark, root).count() == 1
     assert {tuple(r) for r in sinks.latest_rows(spark, root, ["word"]).collect()} == {("a", 1), ("b", 5), ("c", 2)}
+
+
+def test_files_of_a_flat_folder_are_not_looked_at_one_by_one(spark, tmp_path, monkeypatch):
+    (tmp_path / "1.txt").write_text("line\n")
+    fs, path, jvm = versioned._fs(spark, f"file:{tmp_path}")
+
+    class Unlisted:
+        def __getattr__(self, name):
+            assert name != "listStatus"
+            return getattr(fs, name)
+
+    monkeypatch.setattr(versioned, "_fs", lambda *_: (Unlisted(), path, jvm))
+    _check_input(spark, f"file:{tmp_path}", recursive=False)
