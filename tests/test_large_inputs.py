@@ -109,3 +109,12 @@ def test_files_of_a_flat_folder_are_not_looked_at_one_by_one(spark, tmp_path, mo
 
     monkeypatch.setattr(versioned, "_fs", lambda *_: (Unlisted(), path, jvm))
     _check_input(spark, f"file:{tmp_path}", recursive=False)
+
+
+def test_small_files_share_a_task(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.txt").write_text(f"line {i}\n")
+    read = read_corpus(spark, f"file:{tmp_path}")
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert read.sparkSession._jsparkSession.equals(spark._jsparkSession)
+    assert {r.text for r in read.collect()} == {f"line {i}" for i in range(600)}
