@@ -10,8 +10,8 @@ import pytest
 from parlex.operators.features import bucket_words, hashed_vectors
 from parlex.plans import sketch_queries, speech_queries
 from parlex.plans.corpus_queries import pmi
-from parlex.session import session_settings
-from parlex.sources import versioned
+from parlex.session import FixedPlans, session_settings
+from parlex.sources import tables, versioned
 from parlex.sources.corpus import NestedInputError, _check_input, read_corpus
 from parlex.sources.tables import clean_lines, read_table
 from parlex.streaming import sinks
@@ -118,3 +118,13 @@ def test_small_files_share_a_task(spark, tmp_path):
     assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
     assert read.sparkSession._jsparkSession.equals(spark._jsparkSession)
     assert {r.text for r in read.collect()} == {f"line {i}" for i in range(600)}
+
+
+def test_more_lines_are_cleaned_in_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(5000).selectExpr("concat('/txt/en/', id % 7) AS file", "id AS offset", "sha1(string(id)) AS text")
+    rows.union(rows).write.parquet(f"file:{tmp_path}/lines")
+    monkeypatch.setattr(tables, "TASK_BYTES", 10_000)
+    cleaned = clean_lines(spark.read.parquet(f"file:{tmp_path}/lines"))
+    with FixedPlans(spark):
+        assert cleaned.select("*").rdd.getNumPartitions() > 20
+    assert cleaned.count() == 5000
