@@ -24,7 +24,7 @@ from parlex.operators import tokens as K
 from parlex.operators import windows as W
 from parlex.session import checkpoint_root, materialize, work_path
 from parlex.sources.sinks import read_tab_lines, write_counts, write_ranked, written_summary
-from parlex.sources.tables import corpus_lines, once_per_line, read_table, readable_lines
+from parlex.sources.tables import corpus_blocks, corpus_lines, once_per_line, read_table, readable_lines
 
 # ---------------------------------------------------------------------------
 # Shared SQL prelude: the cleaned corpus, its words and the frequency table.
@@ -510,8 +510,16 @@ SELECT keyword, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
 
 
 def word_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences of every word in every file."""
-    return C.word_counts(_words(spark, folder, keep=["file"]), by=["file"])
+    """Occurrences of every word in every file.
+
+    The words of each block of a file are counted where its lines are cleaned. Only these counts are shuffled,
+    to a number of tasks that follows the table's size, so that larger tables don't need more memory in a task.
+    """
+    lines, tasks = corpus_blocks(spark, folder)
+    if tasks == 1:
+        return C.word_counts(_words(spark, folder, keep=["file"]), by=["file"])
+    counts = C.word_counts(K.words(lines, keep=["file", "block"]), by=["file", "block"])
+    return counts.repartition(tasks, "file", "word").groupBy("file", "word").agg(F.sum("n").alias("n"))
 
 
 WORD_COUNTS_BY_FILE_SQL = _sql("SELECT file, word, count(*)::BIGINT AS n FROM words GROUP BY 1, 2")
@@ -538,7 +546,7 @@ def tf_idf_by_file(spark: SparkSession, folder: str) -> DataFrame:
     final join, so they are checkpointed once.
     """
     checkpoint_root(spark)
-    per_file_word = materialize(C.word_counts(_words(spark, folder, keep=["file"]), by=["file"]))
+    per_file_word = materialize(word_counts_by_file(spark, folder))
     file_totals = per_file_word.groupBy("file").agg(F.sum("n").alias("file_words"))
     dfreq = per_file_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_totals.agg(F.count(F.lit(1)).alias("n_files")).withColumn("_one", F.lit(1))

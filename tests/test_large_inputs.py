@@ -9,7 +9,7 @@ import pytest
 
 from parlex.operators.features import bucket_words, hashed_vectors
 from parlex.plans import sketch_queries, speech_queries
-from parlex.plans.corpus_queries import pmi
+from parlex.plans.corpus_queries import pmi, word_counts_by_file
 from parlex.session import FixedPlans, session_settings
 from parlex.sources import tables, versioned
 from parlex.sources.corpus import NestedInputError, _check_input, read_corpus
@@ -128,3 +128,14 @@ def test_more_lines_are_cleaned_in_more_tasks(spark, tmp_path, monkeypatch):
     with FixedPlans(spark):
         assert cleaned.select("*").rdd.getNumPartitions() > 20
     assert cleaned.count() == 5000
+
+
+def test_words_of_more_files_are_counted_in_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(5000).selectExpr("concat('/txt/en/', id % 7) AS file", "id << 12 AS offset", "concat('the ', sha1(string(id))) AS text")
+    rows.union(rows).write.parquet(f"file:{tmp_path}/corpus_lines.parquet")
+    monkeypatch.setattr(tables, "TASK_BYTES", 10_000)
+    counts = word_counts_by_file(spark, f"file:{tmp_path}")
+    with FixedPlans(spark):
+        assert counts.select("*").rdd.getNumPartitions() > 20
+    assert counts.count() == 5007
+    assert sorted(r.n for r in counts.filter("word = 'the'").collect()) == [714] * 5 + [715] * 2
