@@ -527,7 +527,7 @@ WORD_COUNTS_BY_FILE_SQL = _sql("SELECT file, word, count(*)::BIGINT AS n FROM wo
 
 def top_words_by_file(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent non-stop words of each file."""
-    counts = C.word_counts(_words(spark, folder, keep=["file"]).filter(C.keep_expr()), by=["file"])
+    counts = word_counts_by_file(spark, folder).filter(C.keep_expr())
     return C.top_k_per_group(counts, ["file"], k)
 
 
