@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from string import ascii_letters, digits
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -124,3 +127,10 @@ def test_paths(spark):
     assert [r.h for r in rows] == [False, False, True, True, False]
     assert str(rows[0].d) == "2007-03-14" and rows[0].i == 5
     assert rows[1].d is None and rows[1].i is None
+
+
+def test_cleaning_patterns_list_the_characters_they_keep():
+    patterns = {T.NOT_WORD_OR_DELIMITER: " \t\n\r\f", T.NOT_WORD_CHAR: "", T.NOT_LINE_CHAR: " \n\r"}
+    for pattern, delimiters in patterns.items():
+        assert "-" not in pattern
+        assert {c for c in map(chr, range(0x3000)) if not re.match(pattern, c)} == set(ascii_letters + digits + delimiters)
