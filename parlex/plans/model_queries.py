@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ from parlex.sources.tables import corpus_lines, current_speeches, readable_lines
 
 
 def _char_grams(df: DataFrame, text_col: str) -> DataFrame:
-    """Characters of the lower-cased text, padded with spaces, as an array for trigrams."""
+    """``grams``: every three neighbouring characters of the lower-cased text, padded with spaces, found in one pass."""
     padded = F.concat(F.lit("  "), F.lower(F.regexp_replace(text_col, r"\s+", " ")), F.lit("  "))
-    return df.withColumn("chars", F.split(padded, ""))
+    return df.withColumn("grams", F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
 
 
 def language_identifier(spark: SparkSession, folder: str, features: int = 1 << 18) -> DataFrame:
@@ -40,7 +40,6 @@ def language_identifier(spark: SparkSession, folder: str, features: int = 1 << 1
     )
     indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
     stages = [
-        NGram(n=3, inputCol="chars", outputCol="grams"),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=features),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
     ]

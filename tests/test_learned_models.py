@@ -68,3 +68,9 @@ def test_word_ranks_of_a_small_corpus(spark, tmp_path):
         ranks = {w: 0.15 / 4 + 0.85 * (lost / 4 + sum(ranks[v] * follows[v].get(w, 0) for v in follows)) for w in follows}
     found = {r.word: r.score for r in graph_queries.word_follow_rank(spark, str(tmp_path)).collect()}
     assert found == pytest.approx(ranks, abs=1e-8)
+
+
+def test_character_trigrams(spark):
+    lines = spark.createDataFrame([("A\n\tb\U0001f600",), ("",)], "text string")
+    found = [r.grams for r in model_queries._char_grams(lines, "text").collect()]
+    assert found == [["  a", " a ", "a b", " b\U0001f600", "b\U0001f600 ", "\U0001f600  "], ["   ", "   "]]
