@@ -17,8 +17,8 @@ def bucket_of(word: str, size: int) -> Column:
 
 
 def _to_sparse(size: int):
-    def build(entries):
-        return SparseVector(size, [(e["bucket"], float(e["n"])) for e in entries or []])
+    def build(buckets, counts):
+        return SparseVector(size, buckets or [], counts or [])
 
     return F.udf(build, VectorUDT())
 
@@ -29,8 +29,10 @@ def hashed_vectors(unit_counts: DataFrame, units: DataFrame, unit: str, size: in
     ``unit_counts`` has ``unit, word, n``. A unit without words gets an empty vector.
     """
     buckets = unit_counts.groupBy(unit, bucket_of("word", size).alias("bucket")).agg(F.sum("n").alias("n"))
-    grouped = buckets.groupBy(unit).agg(F.collect_list(F.struct("bucket", "n")).alias("entries"))
-    return units.join(grouped, unit, "left").select(unit, _to_sparse(size)("entries").alias("features"))
+    grouped = buckets.groupBy(unit).agg(F.array_sort(F.collect_list(F.struct("bucket", "n"))).alias("entries"))
+    # Two plain arrays reach Python much faster than an array of rows.
+    vector = _to_sparse(size)("entries.bucket", F.col("entries.n").cast("array<double>"))
+    return units.join(grouped, unit, "left").select(unit, vector.alias("features"))
 
 
 def bucket_words(unit_counts: DataFrame, size: int) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from parlex.functions import text as T
 from parlex.operators import counts as C
-from parlex.operators import tokens as K
 from parlex.operators.features import bucket_words, hashed_vectors
+from parlex.plans.corpus_queries import word_counts_by_file
 from parlex.session import checkpoint_root, materialize
 from parlex.sources.tables import corpus_lines, current_speeches, readable_lines
 
@@ -57,8 +57,7 @@ def _file_vectors(spark: SparkSession, folder: str, most: int) -> tuple[DataFram
     draw all files of a small corpus into one topic.
     """
     checkpoint_root(spark)
-    words = K.words(corpus_lines(spark, folder), keep=["file"]).filter(C.keep_expr())
-    counts = materialize(C.word_counts(words, by=["file"]))
+    counts = materialize(word_counts_by_file(spark, folder).filter(C.keep_expr()))
     files = readable_lines(spark, folder).select("file").distinct()
     vocabulary = counts.select("word").distinct().count()
     buckets = min(most, 1 << max(4, (2 * vocabulary).bit_length()))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parlex.functions.text import lang_of
+from parlex.operators import features
 from parlex.plans import corpus_queries, graph_queries, model_queries, sketch_queries
 from parlex.sources.tables import current_speeches, read_table
 
@@ -74,3 +75,9 @@ def test_character_trigrams(spark):
     lines = spark.createDataFrame([("A\n\tb\U0001f600",), ("",)], "text string")
     found = [r.grams for r in model_queries._char_grams(lines, "text").collect()]
     assert found == [["  a", " a ", "a b", " b\U0001f600", "b\U0001f600 ", "\U0001f600  "], ["   ", "   "]]
+
+
+def test_vectors_are_built_from_plain_arrays(spark):
+    row = spark.sql("SELECT array(1, 5) AS buckets, array(2D, 3D) AS counts")
+    vector = row.select(features._to_sparse(8)("buckets", "counts")).first()[0]
+    assert vector.toArray().tolist() == [0, 2, 0, 0, 0, 3, 0, 0]
